@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["raw_events", "country_codes", "sector_codes", "actor_memberships", "conflict_years",
@@ -22,10 +23,14 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
+    if v is pd.NaT:
+        return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts == ts.normalize():
