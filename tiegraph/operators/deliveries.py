@@ -36,7 +36,7 @@ def delivery_summary(raw: DataFrame) -> DataFrame:
     (cameo_code, intensity) pair, nulls compared as equal.
     """
     cols = raw.columns
-    row = F.struct(*[F.col(c) for c in ["loaded_at"] + cols])
+    row = F.struct(F.col("loaded_at").alias("_order"), *[F.col(c) for c in cols])
     agg = raw.groupBy("event_id").agg(
         F.max(row).alias("_current"),
         F.count(F.lit(1)).alias("n_deliveries"),

@@ -64,7 +64,16 @@ def write_coded_tsv(coded: DataFrame, path: str) -> None:
 
 
 def read_coded_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the export back with its schema (the year comes from the partition folders)."""
-    schema = T.StructType(CODED_TSV_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
-    return (spark.read.schema(schema).option("header", "false").option("dateFormat", "yyyy-MM-dd")
-            .options(**_TSV_OPTIONS).csv(path))
+    """Read the export back with its schema (the year comes from the partition folders).
+
+    Lines are split on tabs directly: the CSV reader would turn an unquoted empty field
+    into null, while the export keeps empty text and null ('NULL') apart.
+    """
+    lines = spark.read.text(path)
+    fields = F.split(F.col("value"), "\t", -1)
+    cols = []
+    for i, f in enumerate(CODED_TSV_SCHEMA.fields):
+        text = fields.getItem(i)
+        text = F.when(text != NULL_TEXT, text)
+        cols.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
+    return lines.select(*cols, F.col("year").cast("int").alias("year"))
