@@ -90,9 +90,16 @@ def member_target_closure(df: DataFrame, allow: Sequence[str] = (), src: str = "
     return df.join(pairs, cond, "left_semi"), rounds
 
 
+def keep_member_months(events: DataFrame, members: DataFrame, end: str, month: str = "ym",
+                       member: str = "alt_src") -> DataFrame:
+    """Keep events whose ``end`` is a member in the event's month (a semi join on actor and
+    month against the member-months, a table of actors rather than events)."""
+    m = members.select(F.col(member).alias("_a"), F.col(month).alias("_m")).distinct()
+    return events.join(m, (events[end] == m["_a"]) & (events[month] == m["_m"]), "left_semi")
+
+
 def keep_active_events(events: DataFrame, members: DataFrame, month: str = "ym",
                        src: str = "alt_src", tgt: str = "alt_tgt", member: str = "alt_src") -> DataFrame:
     """Keep events whose two ends are both members in the event's month (two semi joins)."""
-    m = members.select(F.col(member).alias("_a"), F.col(month).alias("_m")).distinct()
-    out = events.join(m, (events[src] == m["_a"]) & (events[month] == m["_m"]), "left_semi")
-    return out.join(m, (out[tgt] == m["_a"]) & (out[month] == m["_m"]), "left_semi")
+    out = keep_member_months(events, members, src, month, member)
+    return keep_member_months(out, members, tgt, month, member)

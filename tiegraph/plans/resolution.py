@@ -269,3 +269,9 @@ fold AS (
   FROM fold f JOIN rs r ON r.i = f.i + 1)
 SELECT event_id, label FROM fold WHERE i = (SELECT coalesce(max(i), 0) FROM rs)
 """
+
+SPLIT_MULTI_LABELS_SQL = APPLY_LABEL_RULES_SQL.replace(
+    "SELECT event_id, label FROM fold WHERE i = (SELECT coalesce(max(i), 0) FROM rs)",
+    """, final AS (SELECT event_id, coalesce(string_split(label, '; '), [NULL]) AS parts FROM fold
+               WHERE i = (SELECT coalesce(max(i), 0) FROM rs))
+SELECT event_id, CAST(generate_subscripts(parts, 1) AS INTEGER) AS part_no, unnest(parts) AS label FROM final""")
