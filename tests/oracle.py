@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import numpy as np
@@ -16,6 +17,8 @@ TABLES = ["raw_events", "country_codes", "sector_codes", "actor_memberships", "c
 def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{root}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con.execute(sql).df()
 
