@@ -241,3 +241,49 @@ def test_sequence_number_is_dense_under_repartitioning(spark):
         got = {r.event_id: r.seq for r in sequence_number(df.repartition(parts), ["day", "event_id"], "seq",
                                                           partitions=parts).collect()}
         assert got == want
+
+
+def test_aliases_prefer_raw_name(spark):
+    from tiegraph.operators.rules import apply_aliases
+    ev = spark.createDataFrame([(1, "Old Spelling", "Person X"), (2, "Old Spelling", "Someone"),
+                                (3, "Other", "Nobody")], "event_id int, label string, source_name string")
+    aliases = spark.createDataFrame([("Old Spelling", "New Group"), ("Person X", "Faction Y")],
+                                    "alias string, new_label string")
+    got = sorted((r.event_id, r.label) for r in apply_aliases(ev, aliases).collect())
+    assert got == [(1, "Faction Y"), (2, "New Group"), (3, "Other")]
+
+
+def test_country_crosswalk_with_overrides(spark):
+    from tiegraph.operators.coding import convert_country_codes
+    walk = spark.createDataFrame([("Northland", "NTH", 10), ("Southland", "STH", 20)],
+                                 "country string, iso string, cow int")
+    df = spark.createDataFrame([("Northland",), ("Southland",), ("Eastland",)], "loc string")
+    got = dict(convert_country_codes(df, walk, "loc", "country", "iso", "iso3",
+                                     overrides={"Southland": "SOU", "Eastland": "EST"}).collect())
+    assert got == {"Northland": "NTH", "Southland": "SOU", "Eastland": "EST"}
+
+
+def test_previous_anchor_drops_score_after_long_gap(spark):
+    panel = spark.createDataFrame([("P", month(1), 2.0), ("P", month(40), 1.0)], "k string, ym date, s double")
+    got = sorted(r.ym for r in carry_forward(panel, ["k"], "s", anchor="previous").collect())
+    assert got == [month(i) for i in range(1, 26)]
+
+
+def test_last_bracket_pick(spark):
+    from tiegraph.functions import specific_name
+    df = spark.createDataFrame([("A (B) (C)",), ("A (B (C))",), ("A",), (None,)], "n string")
+    assert [r[0] for r in df.select(specific_name("n", pick="last")).collect()] == ["C", "C", "A", None]
+
+
+def test_conflict_months_with_lead_in(spark):
+    from tiegraph.operators.conflicts import conflict_country_months
+    cy = spark.createDataFrame([(1, 100, 2000, 2, D(2000, 3, 15), D(2000, 5, 1)),
+                                (2, 100, 2000, 1, D(1999, 1, 1), None)],
+                               "conflict_id long, gwno_loc int, year int, intensity int, start_date date, "
+                               "episode_end date")
+    plain = {(r.ym, r.n_conflicts, r.max_intensity) for r in conflict_country_months(cy).collect()}
+    assert (D(2000, 3, 1), 2, 2) in plain and (D(2000, 2, 1), 1, 1) in plain and len(plain) == 12
+    lead = {r.ym for r in conflict_country_months(cy, lead_years=1).where("n_conflicts = 2").collect()}
+    assert min(lead) == D(2000, 1, 1) and max(lead) == D(2000, 5, 1)
+    early = {r.ym for r in conflict_country_months(cy, lead_years=1).collect()}
+    assert D(1999, 3, 1) in early and D(1999, 2, 1) not in early

@@ -12,14 +12,20 @@ UNATTRIBUTED = "Unattributed"
 _INNER_BRACKETS = r"\(([^()]+)\)"
 
 
-def specific_name(name: Column | str) -> Column:
-    """First innermost bracketed text of a name, else the name itself.
+def specific_name(name: Column | str, pick: str = "first") -> Column:
+    """First (or, with ``pick='last'``, last) innermost bracketed text of a name, else the name.
 
-    'A (B)' gives 'B', 'A (B) (C)' gives 'B', 'A (B (C))' gives 'C', while 'A ()' and 'A'
-    stay whole. A null name stays null.
+    'A (B)' gives 'B', 'A (B) (C)' gives 'B' ('C' with 'last'), 'A (B (C))' gives 'C',
+    while 'A ()' and 'A' stay whole. A null name stays null.
     """
     name = F.col(name) if isinstance(name, str) else name
-    inner = F.regexp_extract(name, _INNER_BRACKETS, 1)
+    if pick == "first":
+        inner = F.regexp_extract(name, _INNER_BRACKETS, 1)
+    elif pick == "last":
+        inner = F.coalesce(F.try_element_at(F.regexp_extract_all(name, F.lit(_INNER_BRACKETS), 1), F.lit(-1)),
+                           F.lit(""))
+    else:
+        raise ValueError(f"unknown pick {pick!r}")
     return F.when(inner == "", name).otherwise(inner)
 
 

@@ -131,3 +131,17 @@ def drop_uncoded(coded: DataFrame) -> DataFrame:
     for c in ("iso_src", "iso_tgt", "agent_src", "agent_tgt"):
         cond = cond & (F.col(c) != UNKNOWN_ISO)
     return coded.where(cond)
+
+
+def convert_country_codes(df: DataFrame, crosswalk: DataFrame, src: str, key: str, dst: str, out: str,
+                          overrides: dict | None = None) -> DataFrame:
+    """Add ``out``: the crosswalk's ``dst`` code for the value of ``src`` matched on ``key``
+    (name to ISO, numeric code to ISO, name to numeric code); ``overrides`` (value -> code)
+    win over the crosswalk, and an unmatched value gives null."""
+    look = crosswalk.select(F.col(key).alias("_k"), F.col(dst).alias("_code")).dropDuplicates(["_k"])
+    joined = df.join(look, df[src] == look["_k"], "left")
+    code = F.col("_code")
+    if overrides:
+        pairs = [x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))]
+        code = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(src)), code)
+    return joined.withColumn(out, code).drop("_k", "_code")

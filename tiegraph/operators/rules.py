@@ -62,3 +62,19 @@ def split_labels(df: DataFrame, label: str = "label", part_no: str = "part_no",
     return (parts.withColumn(label, F.col("_part"))
             .withColumn(part_no, (F.coalesce(F.col("_pos"), F.lit(0)) + 1).cast("int"))
             .drop("_pos", "_part"))
+
+
+def apply_aliases(df: DataFrame, aliases: DataFrame, label: str = "label", name: str = "source_name") -> DataFrame:
+    """Map spellings, factions and people to one group when aliases do not chain.
+
+    ``aliases`` has ``alias`` (a label or a raw name) and ``new_label``; a match on the raw
+    name wins over a match on the current label, and no match keeps the label. Two left
+    joins against the alias table, which holds one row per alias (the first listed wins).
+    """
+    table = aliases.dropDuplicates(["alias"])
+    by_name = table.select(F.col("alias").alias("_an"), F.col("new_label").alias("_by_name"))
+    by_label = table.select(F.col("alias").alias("_al"), F.col("new_label").alias("_by_label"))
+    out = df.join(by_name, df[name] == by_name["_an"], "left")
+    out = out.join(by_label, out[label] == by_label["_al"], "left")
+    return (out.withColumn(label, F.coalesce(F.col("_by_name"), F.col("_by_label"), F.col(label)))
+            .drop("_an", "_by_name", "_al", "_by_label"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The event feed: every field is text as delivered, except ids, coordinates and the load time.
@@ -54,3 +55,32 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, null_text: str = "NA") -> DataFrame:
+    """A CSV table with a header under an explicit schema; ``null_text`` marks missing values."""
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", null_text)
+            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+
+
+def write_csv_table(df: DataFrame, path: str, list_sep: str = "; ", null_text: str = "NA") -> None:
+    """Write a result table as CSV with a header; array columns are joined with ``list_sep``
+    and missing values written as ``null_text``. An existing path is an error."""
+    cols = [F.array_join(F.col(f.name), list_sep).alias(f.name) if isinstance(f.dataType, T.ArrayType)
+            else F.col(f.name) for f in df.schema.fields]
+    write_new(df.select(*cols), path, fmt="csv", header="true", nullValue=null_text, escape='"')
+
+
+def read_dictionary_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A small tab-separated dictionary file without header, with ``line_no`` from 1 in file order.
+
+    Each file is read whole as one text value and split into numbered lines, so the line
+    order a later-line-wins lookup needs is kept; fields beyond ``columns`` are ignored and
+    missing ones are null. Only for dictionaries, never for event files.
+    """
+    files = spark.read.text(path, wholetext=True)
+    lines = files.select(F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("_i", "_line"))
+    fields = F.split(F.col("_line"), "\t", -1)
+    return lines.where(F.col("_line") != "").select(
+        (F.col("_i") + 1).cast("int").alias("line_no"),
+        *[F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(columns)])
