@@ -39,7 +39,8 @@ def _memberships(spark, rows):
         "start_date string, end_date string, aliases string")
 
 
-def test_groups_on_day_inclusive_bounds(spark):
+@pytest.mark.parametrize("limit", [200_000, 0], ids=["broadcast", "distinct_pairs"])
+def test_groups_on_day_inclusive_bounds(spark, limit):
     members = prepare_memberships(_memberships(spark, [
         ("Person P", "G1", "beginning of time", "1999-12-31"),
         ("Person P", "G2", "1999-01-01", "2001-12-31"),
@@ -50,17 +51,18 @@ def test_groups_on_day_inclusive_bounds(spark):
     ev = spark.createDataFrame([(1, "Person P", D(1999, 12, 31)), (2, "Person P", D(2000, 1, 1)),
                                 (3, "Person P", D(2001, 1, 1)), (4, "Nobody", D(2001, 1, 1)),
                                 (5, "Person P", D(1990, 1, 1))], "event_id int, name string, date date")
-    got = {r.event_id: r.groups for r in groups_on_day(ev, members, "name").collect()}
+    got = {r.event_id: r.groups for r in groups_on_day(ev, members, "name", broadcast_limit=limit).collect()}
     assert got == {1: ["G1", "G2"], 2: ["G2"], 3: ["G2", "G3"], 4: [], 5: []}
 
 
-def test_more_than_twenty_memberships_and_dictionary_order(spark):
+@pytest.mark.parametrize("limit", [200_000, 0], ids=["broadcast", "distinct_pairs"])
+def test_more_than_twenty_memberships_and_dictionary_order(spark, limit):
     rows = [("Person Q", f"G{k}", "2000-01-01", "2000-12-31") for k in range(25, 0, -1)]
     rows += [("Person Q", "X", "2000-01-01", "2000-12-31"), ("Person Q", "NATO", "2000-01-01", "2000-12-31"),
              ("Person Q", "X", "2000-01-01", "2000-12-31")]
     members = prepare_memberships(_memberships(spark, rows))
     ev = spark.createDataFrame([(1, "Person Q", D(2000, 6, 1))], "event_id int, name string, date date")
-    groups = groups_on_day(ev, members, "name").first().groups
+    groups = groups_on_day(ev, members, "name", broadcast_limit=limit).first().groups
     assert groups == [f"G{k}" for k in range(25, 0, -1)] + ["X", "NATO", "X"]
 
 

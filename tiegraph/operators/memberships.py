@@ -45,14 +45,33 @@ def membership_lists(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("actor").agg(F.array_sort(F.collect_list(entry)).alias("spans"))
 
 
+# Largest number of people whose membership lists are broadcast to the events.
+BROADCAST_PEOPLE = 200_000
+
+
+def lists_fit_broadcast(lists: DataFrame, limit: int = BROADCAST_PEOPLE) -> bool:
+    """Whether the membership lists hold at most ``limit`` people (a bounded count)."""
+    return lists.limit(limit + 1).count() <= limit
+
+
 def groups_on_day(events: DataFrame, memberships: DataFrame, name: str, day: str = "date",
-                  out: str = "groups") -> DataFrame:
+                  out: str = "groups", broadcast_limit: int = BROADCAST_PEOPLE) -> DataFrame:
     """Add ``out``: the groups the person named in ``name`` belonged to on ``day`` (may be empty).
 
-    The join runs on the distinct (name, day) pairs, not on the events: a name that is in
-    a third of all events still gives one pair per day. Only pairs with at least one
-    active group come back, and they are joined to the events on (name, day).
+    When the dictionary holds at most ``broadcast_limit`` people, their lists are broadcast
+    and each event filters its person's list in place: no shuffle of the events. Above
+    that, the join runs on the distinct (name, day) pairs, not on the events - a name that
+    is in a third of all events still gives one pair per day - and only pairs with an
+    active group are joined back to the events on (name, day).
     """
+    lists = membership_lists(memberships)
+    if broadcast_limit and lists_fit_broadcast(lists, broadcast_limit):
+        look = F.broadcast(lists.select(F.col("actor").alias("_person"), F.col("spans").alias("_spans")))
+        joined = events.join(look, events[name] == look["_person"], "left")
+        d = F.col(day)
+        active = F.filter("_spans", lambda s: (s["start_date"] <= d) & (s["end_date"] >= d))
+        groups = F.coalesce(F.transform(active, lambda s: s["affiliation"]), F.array().cast("array<string>"))
+        return joined.withColumn(out, groups).drop("_person", "_spans")
     matched = active_groups(events.select(F.col(name).alias("_name"), F.col(day).alias("_day")),
                             memberships, "_name", "_day", out)
     joined = events.join(matched, (events[name] == matched["_name"]) & (events[day] == matched["_day"]), "left")

@@ -2,10 +2,14 @@
 
 A rule list is applied with one ``aggregate`` fold over an array literal, so the plan
 stays the same size however many rules there are, and each rule sees the previous result.
+The fold runs only on rows whose label or raw name some rule names: a rule can fire first
+only on such a row, so every other row keeps its label after a hash-set test.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +32,39 @@ def _rule_literal(rows: list, fields: list[str]) -> Column:
     return F.array(*structs)
 
 
-def load_rules(rules: DataFrame, role: str, seq: str = "rule_seq", with_result: bool = True) -> Column:
-    """The rules of one role, ordered by ``seq``, as an array literal (checked in size)."""
+@dataclass(frozen=True)
+class RuleList:
+    """The rules of one role in order, as the array literal the fold runs over, with the
+    label and raw-name values they match on."""
+
+    array: Column
+    labels: tuple[str, ...]
+    names: tuple[str, ...]
+    matches_any: bool
+
+    def may_match(self, label: Column, name: Column) -> Column:
+        """False only where no rule can fire: neither the label nor the raw name is named by
+        a rule, and no rule leaves both open."""
+        if self.matches_any:
+            return F.lit(True)
+        cond = F.lit(False)
+        if self.labels:
+            cond = cond | label.isin(list(self.labels))
+        if self.names:
+            cond = cond | name.isin(list(self.names))
+        return F.coalesce(cond, F.lit(False))
+
+
+def load_rules(rules: DataFrame, role: str, seq: str = "rule_seq", with_result: bool = True) -> RuleList:
+    """The rules of one role, ordered by ``seq`` (checked in size)."""
     rows = rules.where(F.col("role") == role).orderBy(seq).limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} rules for role {role!r}; merge them into an alias table")
-    return _rule_literal(rows, _RULE_FIELDS + (["new_label"] if with_result else []))
+    return RuleList(
+        _rule_literal(rows, _RULE_FIELDS + (["new_label"] if with_result else [])),
+        tuple(sorted({r["match_label"] for r in rows if r["match_label"] is not None})),
+        tuple(sorted({r["match_name"] for r in rows if r["match_name"] is not None})),
+        any(r["match_label"] is None and r["match_name"] is None for r in rows))
 
 
 def _matches(rule: Column, label: Column, name: Column, day: Column) -> Column:
@@ -44,15 +75,23 @@ def _matches(rule: Column, label: Column, name: Column, day: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def apply_rules(label: Column, name: Column, day: Column, rules: Column) -> Column:
+def apply_rules(label: Column, name: Column, day: Column, rules: RuleList | Column) -> Column:
     """Fold the rules over the label: a matching rule sets the label to its new label."""
-    return F.aggregate(rules, label, lambda acc, r: F.when(_matches(r, acc, name, day), r["new_label"])
-                       .otherwise(acc))
+    array = rules.array if isinstance(rules, RuleList) else rules
+    folded = F.aggregate(array, label, lambda acc, r: F.when(_matches(r, acc, name, day), r["new_label"])
+                         .otherwise(acc))
+    if isinstance(rules, RuleList):
+        return F.when(rules.may_match(label, name), folded).otherwise(label)
+    return folded
 
 
-def excluded(label: Column, name: Column, day: Column, exclusions: Column) -> Column:
+def excluded(label: Column, name: Column, day: Column, exclusions: RuleList | Column) -> Column:
     """True when any exclusion matches the label, raw name and day."""
-    return F.exists(exclusions, lambda r: _matches(r, label, name, day))
+    array = exclusions.array if isinstance(exclusions, RuleList) else exclusions
+    hit = F.exists(array, lambda r: _matches(r, label, name, day))
+    if isinstance(exclusions, RuleList):
+        return exclusions.may_match(label, name) & hit
+    return hit
 
 
 def split_labels(df: DataFrame, label: str = "label", part_no: str = "part_no", sep: str = "; ") -> DataFrame:

@@ -177,8 +177,8 @@ def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARL
     feed = Feed(spark, root)
     base = output or fresh_path(spark, f"{config.period}_network")
     ev = with_period(scoped_events(feed, config), config)
-    sources = select_actors(resolve_end(feed, ev, "src", config), config)
-    sources = stage(sources, f"{base}/_sources")
+    resolved = stage(resolve_end(feed, ev, "src", config), f"{base}/_resolved_sources")
+    sources = stage(select_actors(resolved, config), f"{base}/_sources")
 
     targets = resolve_end(feed, sources, "tgt", config)
     targets = keep_member_targets(targets, config.allow_targets, src="label_src", tgt="label_tgt")
@@ -254,8 +254,8 @@ def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig =
     feed = Feed(spark, root)
     base = output or fresh_path(spark, "event_network")
     config = replace(config, opposed_filter=False)
-    sources = select_actors(resolve_end(feed, scoped_events(feed, config), "src", config), config)
-    sources = stage(sources, f"{base}/_sources")
+    resolved = stage(resolve_end(feed, scoped_events(feed, config), "src", config), f"{base}/_resolved_sources")
+    sources = stage(select_actors(resolved, config), f"{base}/_sources")
     summary = score_summary(sources, "label_src").join(
         score_summary(sources.where(F.col("gov_score").isNotNull()), "label_src", score="gov_score")
         .select("label_src", *[F.col(c).alias(f"gov_{c}") for c in ("mean_gold", "median_gold", "min_gold",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiegraph.operators.dedupe import keep_first_attributed
 from tiegraph.operators.labels import (attach_display_labels, collapse_foreign_governments as collapse,
                                        revert_generic_labels as revert)
-from tiegraph.operators.memberships import (active_groups, explode_groups, groups_on_day,
+from tiegraph.operators.memberships import (explode_groups, groups_on_day,
                                             prepare_memberships, wide_memberships)
 from tiegraph.operators.rules import apply_rules, excluded, load_rules, split_labels
 from tiegraph.plans import sql_parts as q
@@ -36,14 +36,12 @@ def active_group_lists(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed(spark, root)
     ev = feed.events(attributed=False)
     members = prepare_memberships(feed.table("actor_memberships"))
-    parts = []
-    for role, name in (("src", "source_name"), ("tgt", "target_name")):
-        keys = ev.select(F.col(name).alias("_name"), "date")
-        found = active_groups(keys, members, "_name", "date", "groups")
-        hits = ev.join(found, (ev[name] == found["_name"]) & (ev["date"] == found["date"]), "inner")
-        parts.append(hits.select("event_id", F.lit(role).alias("role"), "groups",
-                                 F.size("groups").cast("int").alias("n_groups")))
-    return parts[0].unionByName(parts[1])
+    ends = ev.select("event_id", "date", F.inline(F.array(
+        F.struct(F.lit("src").alias("role"), F.col("source_name").alias("name")),
+        F.struct(F.lit("tgt").alias("role"), F.col("target_name").alias("name")))))
+    found = groups_on_day(ends, members, "name")
+    return found.where(F.size("groups") > 0).select(
+        "event_id", "role", "groups", F.size("groups").cast("int").alias("n_groups"))
 
 
 def enriched_events(feed: Feed) -> DataFrame:
