@@ -338,3 +338,22 @@ SELECT ev.event_id, CAST(cc.cow AS INTEGER) AS cow_loc, cm.ym, cm.n_conflicts, c
 FROM ev JOIN cc ON cc.country = ev.location_country
 JOIN cm ON cm.gwno_loc = cc.cow AND cm.ym = date_trunc('month', ev.date)::DATE
 """
+
+
+def conflict_lead_months(spark: SparkSession, root: str, lead_years: int = 1) -> DataFrame:
+    """Months each country was at conflict, including a run-up of ``lead_years`` whole years
+    before each onset month, with conflict count and top intensity."""
+    return country_months(Feed(spark, root).table("conflict_years"), lead_years=lead_years).select(
+        "gwno_loc", "ym", "n_conflicts", "max_intensity")
+
+
+CONFLICT_LEAD_MONTHS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN year = year(start_date) THEN month(start_date) - 12 ELSE 1 END AS a,
+         CASE WHEN episode_end IS NOT NULL AND year = year(episode_end) THEN month(episode_end) ELSE 12 END AS b
+  FROM conflict_years WHERE gwno_loc IS NOT NULL)
+SELECT gwno_loc, CAST(make_date(year, 1, 1) + to_months(CAST(m - 1 AS INTEGER)) AS DATE) AS ym,
+       count(DISTINCT conflict_id) AS n_conflicts, CAST(max(intensity) AS INTEGER) AS max_intensity
+FROM (SELECT *, unnest(generate_series(a, b)) AS m FROM r WHERE a <= b)
+GROUP BY 1, 2
+"""

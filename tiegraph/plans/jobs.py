@@ -302,3 +302,48 @@ def dynamic_network(spark: SparkSession, root: str, config: NetworkConfig = MONT
 def dynamic_network_density(spark: SparkSession, root: str) -> DataFrame:
     """The dynamic job's density series every five months."""
     return dynamic_network(spark, root)
+
+
+# The jobs' other tables as queries of their own.
+
+def yearly_network_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes of the yearly network: id, resolved label, display name, first and last year."""
+    base = fresh_path(spark, "yearly_network")
+    period_network(spark, root, YEARLY, output=base)
+    ids = spark.read.parquet(f"{base}/ids").select(F.col("id").alias("srcnum"), F.col("actor").alias("label"),
+                                                   "abbrev")
+    return spark.read.parquet(f"{base}/nodes").join(ids, "srcnum").select(
+        "srcnum", "label", "abbrev", F.col("start").alias("first_year"), F.col("end").alias("last_year"))
+
+
+def yearly_hostile_events(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly network's outcome table: resolved-source rows hostile toward the government,
+    taken after the source groups are expanded and before reports are deduplicated."""
+    base = fresh_path(spark, "yearly_network")
+    period_network(spark, root, YEARLY, output=base)
+    return spark.read.parquet(f"{base}/hostile_events").select(
+        "event_id", "srcnum", "label_src", "date", "period", "cameo_code", "gov_score")
+
+
+def monthly_network_members(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved groups' hostile months in the monthly network, with the carried score."""
+    base = fresh_path(spark, "monthly_network")
+    members, _ = resolved_monthly_events(Feed(spark, root), MONTHLY, base)
+    return members.select("label_src", "ym", "gov_gold", "source_month")
+
+
+def actor_event_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Per selected actor of the event-level network: scores and scores toward the government
+    summarised (mean, exact median, minimum, maximum, material-weighted mean) with counts."""
+    base = fresh_path(spark, "event_network")
+    actor_event_network(spark, root, output=base)
+    return spark.read.parquet(f"{base}/actor_summary")
+
+
+def dynamic_edge_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Cooperation spells between resolved groups of the dynamic network, with the score of
+    each spell's last month."""
+    base = fresh_path(spark, "dynamic_network")
+    dynamic_network(spark, root, output=base)
+    return spark.read.parquet(f"{base}/edge_spells").select(
+        "actor1", "actor2", "onset", "last", "n_months", F.col("mean_gold").alias("gold"))

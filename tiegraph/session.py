@@ -38,8 +38,10 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) as the cluster
-    names it. Only when neither is set, as in a local test session, a fresh local
-    folder is created and registered as the checkpoint folder.
+    names it. Only when neither is set and the session runs in local mode, as in a test,
+    a fresh local folder is created and registered as the checkpoint folder; on a cluster
+    a missing setting is an error, since a machine-local folder would not survive the loss
+    of that machine.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -49,6 +51,8 @@ def work_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tiegraph-")
     spark.sparkContext.setCheckpointDir(local)
     return local
