@@ -72,3 +72,14 @@ def test_dynamic_network_density_bounds(spark, mid_dir, out_root):
     spells = spark.read.parquet(f"{base}/node_spells")
     assert spells.where(F.col("onset") > F.col("last")).count() == 0
     assert spells.count() >= spells.select("actor").distinct().count()
+
+
+def test_job_reads_maintained_current_table(spark, small_dir, out_root):
+    from tiegraph.operators.deliveries import current_deliveries
+    from tiegraph.sources.tables import read_raw_events
+    current = f"{out_root}/current"
+    current_deliveries(read_raw_events(spark, small_dir)).write.parquet(current)
+    plain = jobs.period_network(spark, small_dir, jobs.YEARLY, output=f"{out_root}/plain")
+    reused = jobs.period_network(spark, small_dir, jobs.YEARLY, output=f"{out_root}/reused", current=current)
+    assert plain.count() == reused.count() > 0
+    assert plain.exceptAll(reused).count() == 0

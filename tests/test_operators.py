@@ -5,7 +5,9 @@ All actor, group and country names are invented for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import random
 
 import numpy as np
@@ -99,7 +101,10 @@ def test_rule_plan_stays_small(spark):
     rules = _rules([(f"L{i}", None, None, None, f"L{i + 1}") for i in range(200)])
     out = ev.withColumn("label", apply_rules(F.col("label"), F.col("name"), F.col("day"), rules)).where(
         F.col("label") != "L0")
-    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        out.explain(extended=True)
+    plan = text.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert plan.count("CASE WHEN") <= 4
     assert out.count() == 1
 

@@ -3,6 +3,9 @@ pushed into the scan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tiegraph.plans import feed_jobs, jobs, panels, reports, resolution, selection
@@ -19,7 +22,11 @@ BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNe
 
 
 def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
@@ -41,8 +48,7 @@ def test_dictionary_coding_needs_no_join(spark, small_dir):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    df = selection.hostile_events_toward_government(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(selection.hostile_events_toward_government(spark, small_dir))
     assert "FileScan parquet" in plan
     scan = physical_plan(feed_jobs.conflict_country_months(spark, small_dir))
     assert "PushedFilters: [IsNotNull(gwno_loc)]" in scan

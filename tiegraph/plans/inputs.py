@@ -11,7 +11,7 @@ from tiegraph.functions import parse_date, parse_score
 from tiegraph.operators.coding import Dictionaries, with_agent, with_country
 from tiegraph.operators.deliveries import current_deliveries
 from tiegraph.operators.labels import with_labels
-from tiegraph.sources.tables import read_raw_events, read_table
+from tiegraph.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 
 # The home country of the conflict studied by default, and its numeric code.
 HOME = "Zarvona"
@@ -19,11 +19,17 @@ HOME_COW = 512
 
 
 class Feed:
-    """Lazily loaded inputs of one folder; each property is a DataFrame, never collected."""
+    """Lazily loaded inputs of one folder; each property is a DataFrame, never collected.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``current`` may name a Parquet table that already holds one current delivery per event
+    id with the feed's columns (as the delivery merge keeps it); jobs then read it instead
+    of regrouping the whole feed by event id.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, current: str | None = None):
         self.spark = spark
         self.root = root
+        self.current_path = current
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -39,6 +45,8 @@ class Feed:
     @cached_property
     def current(self) -> DataFrame:
         """The current delivery of every event id."""
+        if self.current_path:
+            return self.spark.read.schema(RAW_EVENTS_SCHEMA).parquet(self.current_path)
         return current_deliveries(self.raw)
 
     def events(self, dated: bool = True, attributed: bool = True, frame: DataFrame | None = None) -> DataFrame:

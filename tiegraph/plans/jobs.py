@@ -171,10 +171,11 @@ def network_ids(sources: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARLY,
-                   output: str | None = None) -> DataFrame:
+                   output: str | None = None, current: str | None = None) -> DataFrame:
     """Nodes, cooperation edges per period, hostile events and the id key, written under
-    ``output``; returns the edges with their labels."""
-    feed = Feed(spark, root)
+    ``output``; returns the edges with their labels. ``current`` optionally names a table of
+    current deliveries to read instead of the raw feed (see ``Feed``)."""
+    feed = Feed(spark, root, current)
     base = output or fresh_path(spark, f"{config.period}_network")
     ev = with_period(scoped_events(feed, config), config)
     resolved = stage(resolve_end(feed, ev, "src", config), f"{base}/_resolved_sources")
@@ -240,18 +241,18 @@ def resolved_monthly_events(feed: Feed, config: NetworkConfig, base: str) -> tup
 
 
 def monthly_membership_network(spark: SparkSession, root: str, config: NetworkConfig = MONTHLY,
-                               output: str | None = None) -> DataFrame:
+                               output: str | None = None, current: str | None = None) -> DataFrame:
     """Monthly membership network: hostile actor-months and the edge events between members."""
     base = output or fresh_path(spark, "monthly_network")
-    _, edges = resolved_monthly_events(Feed(spark, root), config, base)
+    _, edges = resolved_monthly_events(Feed(spark, root, current), config, base)
     return edges
 
 
 def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig = YEARLY,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None, current: str | None = None) -> DataFrame:
     """Event-level network: per-actor score summaries (written) and deduplicated edge events
     between selected actors (returned), without ids or periods."""
-    feed = Feed(spark, root)
+    feed = Feed(spark, root, current)
     base = output or fresh_path(spark, "event_network")
     config = replace(config, opposed_filter=False)
     resolved = stage(resolve_end(feed, scoped_events(feed, config), "src", config), f"{base}/_resolved_sources")
@@ -271,14 +272,14 @@ def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig =
 
 
 def dynamic_network(spark: SparkSession, root: str, config: NetworkConfig = MONTHLY,
-                    output: str | None = None) -> DataFrame:
+                    output: str | None = None, current: str | None = None) -> DataFrame:
     """Temporal cooperation network of the monthly job's actors and its density series.
 
     Node spells come from the months each resolved source is active; edge spells from the
     months a pair's carried monthly mean is positive. Spells, both network tables and the
     density every ``axis[2]`` months are written; the density series is returned.
     """
-    feed = Feed(spark, root)
+    feed = Feed(spark, root, current)
     base = output or fresh_path(spark, "dynamic_network")
     _, edge_events = resolved_monthly_events(feed, config, base)
     sources = spark.read.parquet(f"{base}/_sources")
