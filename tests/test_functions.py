@@ -103,3 +103,8 @@ def test_country_and_agent_coding_both_paths(spark):
         coded = with_agent(with_country(events, "country", "iso", "cow", dicts), "sectors", "agent", dicts)
         rows = sorted((r.event_id, r.iso, r.cow, r.agent) for r in coded.collect())
         assert rows == [(1, "NRT", 11, "MIL"), (2, "---", 0, "OPP"), (3, "---", 0, "OTH"), (4, "---", 0, "OTH")]
+
+
+def test_fill_missing(spark):
+    from tiegraph.functions import fill_missing
+    assert _values(_one_col(spark, ["a", "", None, " "]), fill_missing("v")) == ["a", "NULL", "NULL", " "]

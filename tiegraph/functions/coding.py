@@ -56,3 +56,8 @@ def agent_from_ranks(sectors: Column | str, phrase_rank: Column) -> Column:
     best = F.array_min(ranks)
     priority = F.array(*[F.lit(a) for a in AGENT_PRIORITY])
     return F.coalesce(F.try_element_at(priority, best), F.lit(NO_AGENT))
+
+
+def fill_missing(text: Column | str, token: str = "NULL") -> Column:
+    """A text field with empty or null values replaced by ``token``, as in a text export."""
+    return F.coalesce(F.nullif(_col(text), F.lit("")), F.lit(token))

@@ -7,10 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution re-plans joins from measured sizes, splits skewed join partitions and
+# merges small shuffle partitions; input splits and shuffle partitions aim at 256 MB.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
