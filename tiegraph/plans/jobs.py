@@ -49,12 +49,16 @@ class NetworkConfig:
     """How one conflict's network is built.
 
     ``scope``: 'home' keeps events located in the home country by domestic non-government
-    sources or foreign sources with one of ``foreign_agents``; 'domestic' keeps events whose
-    two ends are both home-country actors and whose source is not one of ``excluded_agents``.
+    sources or foreign sources with one of ``foreign_agents``; 'home_domestic' keeps only the
+    domestic non-government sources of those; 'domestic' keeps events whose two ends are both
+    home-country actors and whose source is not one of ``excluded_agents``.
     ``period``: 'year', 'wave' (numbered from ``breaks``) or 'month'. ``steps`` lists the
     resolution steps applied to each end after the groups on the day, in order: 'revert'
     (generic labels back to the raw name), 'collapse' (foreign governments), 'named' (drop
-    unnamed), 'exclude' (exclusion list) and 'rules' (ordered label rules).
+    rows unnamed at this end), 'named_both' (drop rows unnamed at either end, the other end
+    as far as it is resolved), 'exclude' (exclusion list) and 'rules' (ordered label rules).
+    ``hostile_any_agent`` scores hostile events toward the home country whatever the target's
+    role; otherwise only toward its government.
     """
 
     home: str = HOME
@@ -70,17 +74,23 @@ class NetworkConfig:
     material_filter: bool = True
     opposed_filter: bool = True
     allow_targets: tuple[str, ...] = ("Government",)
+    hostile_any_agent: bool = False
     carry_months: int = 24
     spell_gap: int = 24
     axis: tuple[int, int, int] = (0, 237, 5)
     data_end: dt.date = dt.date(2014, 9, 1)
 
 
-# The yearly network of the home conflict.
-YEARLY = NetworkConfig()
-# The network by custom periods: exclusions first, no collapse of foreign governments,
-# and only the opposed-actor test.
-WAVES = replace(YEARLY, period="wave", steps=("exclude", "revert", "rules", "named"), material_filter=False)
+# The yearly network of the home conflict: generic labels and foreign governments first, then
+# unnamed actors dropped at both ends (targets before they could be named), exclusions, rules.
+YEARLY = NetworkConfig(steps=("revert", "collapse", "named_both", "exclude", "rules"))
+# The network by custom periods: exclusions first, no collapse of foreign governments, no actor
+# tests, and hostile events scored toward the home country whatever the target's role.
+WAVES = replace(YEARLY, period="wave", steps=("exclude", "revert", "rules", "named"), material_filter=False,
+                opposed_filter=False, hostile_any_agent=True)
+# The event-level network of domestic non-government actors, with the material test only.
+EVENTS = replace(YEARLY, scope="home_domestic", steps=("collapse", "revert", "named_both", "exclude", "rules"),
+                 opposed_filter=False)
 # The monthly membership network between home-country actors.
 MONTHLY = replace(YEARLY, scope="domestic", period="month", steps=("exclude", "rules"))
 
@@ -89,16 +99,19 @@ def scoped_events(feed: Feed, config: NetworkConfig) -> DataFrame:
     """Current dated events of the conflict, with codes for both ends and the directed score."""
     ev = feed.coded(feed.events())
     home = config.home_cow
+    domestic = (F.col("cow_src") == home) & (F.col("agent_src") != "GOV")
     if config.scope == "home":
-        domestic = (F.col("cow_src") == home) & (F.col("agent_src") != "GOV")
         foreign = (F.col("cow_src") != home) & F.col("agent_src").isin(list(config.foreign_agents))
         ev = ev.where((F.col("location_country") == config.home) & (domestic | foreign))
+    elif config.scope == "home_domestic":
+        ev = ev.where((F.col("location_country") == config.home) & domestic)
     elif config.scope == "domestic":
         ev = ev.where((F.col("cow_src") == home) & (F.col("cow_tgt") == home)
                       & ~F.col("agent_src").isin(list(config.excluded_agents)))
     else:
         raise ValueError(f"unknown scope {config.scope!r}")
     return ev.withColumns({"gov_score": directed_score("cow_tgt", "agent_tgt", home),
+                           "country_score": directed_score("cow_tgt", None, home, agent=None),
                            "ym": month_start("date")})
 
 
@@ -130,6 +143,9 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
                                .otherwise(label))
         elif step == "named":
             ev = ev.where(label.isNotNull() & (label != UNATTRIBUTED))
+        elif step == "named_both":
+            other = F.col("label_src") if role == "tgt" else F.col(ROLE_COLUMNS["tgt"][1])
+            ev = ev.where(label.isNotNull() & (label != UNATTRIBUTED) & other.isNotNull() & (other != UNATTRIBUTED))
         elif step == "exclude":
             ex = load_rules(feed.table("actor_exclusions").withColumnRenamed("exclusion_seq", "rule_seq"), role,
                             with_result=False)
@@ -193,7 +209,8 @@ def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARL
     src_ids = ids.select(F.col("actor").alias("label_src"), F.col("id").alias("srcnum"))
     tgt_ids = ids.select(F.col("actor").alias("label_tgt"), F.col("id").alias("tgtnum"))
 
-    hostile = sources.where(F.col("gov_score") < 0).join(src_ids, "label_src")
+    hostile_score = "country_score" if config.hostile_any_agent else "gov_score"
+    hostile = sources.where(F.col(hostile_score) < 0).join(src_ids, "label_src")
     write_new(hostile, f"{base}/hostile_events")
     nodes = sources.join(src_ids, "label_src").groupBy("srcnum").agg(
         F.min("period").alias("start"), F.max("period").alias("end"))
@@ -248,13 +265,12 @@ def monthly_membership_network(spark: SparkSession, root: str, config: NetworkCo
     return edges
 
 
-def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig = YEARLY,
+def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig = EVENTS,
                         output: str | None = None, current: str | None = None) -> DataFrame:
     """Event-level network: per-actor score summaries (written) and deduplicated edge events
     between selected actors (returned), without ids or periods."""
     feed = Feed(spark, root, current)
     base = output or fresh_path(spark, "event_network")
-    config = replace(config, opposed_filter=False)
     resolved = stage(resolve_end(feed, scoped_events(feed, config), "src", config), f"{base}/_resolved_sources")
     sources = stage(select_actors(resolved, config), f"{base}/_sources")
     summary = score_summary(sources, "label_src").join(
