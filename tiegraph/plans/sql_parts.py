@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in plain SQL over the input tables,
+"""Shared pieces of the SQL that states, in plain SQL over the input tables,
 what several queries return. The SQL serves as an independent check of the DataFrame
 code in the tests; the jobs themselves never run it.
 """
