@@ -8,6 +8,7 @@ can be in several groups at once, listed in dictionary order with repeats kept.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +55,22 @@ def lists_fit_broadcast(lists: DataFrame, limit: int = BROADCAST_PEOPLE) -> bool
     return lists.limit(limit + 1).count() <= limit
 
 
-def groups_on_day(events: DataFrame, memberships: DataFrame, name: str, day: str = "date",
+@dataclass(frozen=True)
+class MembershipIndex:
+    """Membership lists (one ordered array per person) and whether they are small enough to
+    broadcast; build it once and reuse it for both ends of the events."""
+
+    memberships: DataFrame
+    lists: DataFrame
+    broadcast: bool
+
+    @classmethod
+    def build(cls, memberships: DataFrame, broadcast_limit: int = BROADCAST_PEOPLE) -> "MembershipIndex":
+        lists = membership_lists(memberships)
+        return cls(memberships, lists, bool(broadcast_limit) and lists_fit_broadcast(lists, broadcast_limit))
+
+
+def groups_on_day(events: DataFrame, memberships: DataFrame | MembershipIndex, name: str, day: str = "date",
                   out: str = "groups", broadcast_limit: int = BROADCAST_PEOPLE) -> DataFrame:
     """Add ``out``: the groups the person named in ``name`` belonged to on ``day`` (may be empty).
 
@@ -64,16 +80,17 @@ def groups_on_day(events: DataFrame, memberships: DataFrame, name: str, day: str
     is in a third of all events still gives one pair per day - and only pairs with an
     active group are joined back to the events on (name, day).
     """
-    lists = membership_lists(memberships)
-    if broadcast_limit and lists_fit_broadcast(lists, broadcast_limit):
-        look = F.broadcast(lists.select(F.col("actor").alias("_person"), F.col("spans").alias("_spans")))
+    index = memberships if isinstance(memberships, MembershipIndex) else MembershipIndex.build(
+        memberships, broadcast_limit)
+    if index.broadcast:
+        look = F.broadcast(index.lists.select(F.col("actor").alias("_person"), F.col("spans").alias("_spans")))
         joined = events.join(look, events[name] == look["_person"], "left")
         d = F.col(day)
         active = F.filter("_spans", lambda s: (s["start_date"] <= d) & (s["end_date"] >= d))
         groups = F.coalesce(F.transform(active, lambda s: s["affiliation"]), F.array().cast("array<string>"))
         return joined.withColumn(out, groups).drop("_person", "_spans")
     matched = active_groups(events.select(F.col(name).alias("_name"), F.col(day).alias("_day")),
-                            memberships, "_name", "_day", out)
+                            index.memberships, "_name", "_day", out)
     joined = events.join(matched, (events[name] == matched["_name"]) & (events[day] == matched["_day"]), "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop("_name", "_day")
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiegraph.functions import month_start, parse_date, specific_name
-from tiegraph.functions.names import attributed_label
-from tiegraph.operators.coding import code_events, drop_uncoded, sector_lookup as latest_phrases
+from tiegraph.functions import month_start, parse_date
+from tiegraph.operators.coding import code_events, drop_uncoded
 from tiegraph.operators.conflicts import conflict_country_months as country_months
 from tiegraph.operators.deliveries import failed_check
 from tiegraph.operators.labels import named

@@ -11,6 +11,8 @@ from tiegraph.functions import parse_date, parse_score
 from tiegraph.operators.coding import Dictionaries, with_agent, with_country
 from tiegraph.operators.deliveries import current_deliveries
 from tiegraph.operators.labels import with_labels
+from tiegraph.operators.memberships import MembershipIndex, prepare_memberships
+from tiegraph.operators.rules import RuleList, load_rules
 from tiegraph.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 
 # The home country of the conflict studied by default, and its numeric code.
@@ -30,6 +32,8 @@ class Feed:
         self.spark = spark
         self.root = root
         self.current_path = current
+        self._rules: dict[str, RuleList] = {}
+        self._exclusions: dict[str, RuleList] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -38,6 +42,24 @@ class Feed:
     def raw(self) -> DataFrame:
         return read_raw_events(self.spark, self.root)
 
+    @cached_property
+    def memberships(self) -> MembershipIndex:
+        """Individuals' dated memberships, indexed for the interval join."""
+        return MembershipIndex.build(prepare_memberships(self.table("actor_memberships")))
+
+    def rules(self, role: str) -> RuleList:
+        """The ordered label rules of one end ('src' or 'tgt')."""
+        if role not in self._rules:
+            self._rules[role] = load_rules(self.table("label_rules"), role)
+        return self._rules[role]
+
+    def exclusions(self, role: str) -> RuleList:
+        """The exclusion list of one end ('src' or 'tgt')."""
+        if role not in self._exclusions:
+            table = self.table("actor_exclusions").withColumnRenamed("exclusion_seq", "rule_seq")
+            self._exclusions[role] = load_rules(table, role, with_result=False)
+        return self._exclusions[role]
+
     @cached_property
     def dicts(self) -> Dictionaries:
         return Dictionaries.build(self.table("country_codes"), self.table("sector_codes"))

@@ -30,10 +30,10 @@ from tiegraph.operators.filters import (keep_member_months, keep_member_targets,
                                         opposed_actors)
 from tiegraph.operators.graph import density_series
 from tiegraph.operators.labels import attach_display_labels
-from tiegraph.operators.memberships import explode_groups, groups_on_day, prepare_memberships
+from tiegraph.operators.memberships import explode_groups, groups_on_day
 from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
-from tiegraph.operators.rules import apply_rules, excluded, load_rules, split_labels
+from tiegraph.operators.rules import apply_rules, excluded, split_labels
 from tiegraph.plans.inputs import HOME, HOME_COW, Feed
 from tiegraph.plans.resolution import GENERIC_LABELS
 from tiegraph.plans.selection import WAVE_BREAKS
@@ -130,8 +130,7 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
     configured steps run in order, then combined labels split into one row per group."""
     name, alt, agent, cow, country = ROLE_COLUMNS[role]
     out = f"label_{role}"
-    members = prepare_memberships(feed.table("actor_memberships"))
-    ev = groups_on_day(ev, members, name, out=f"_{role}_groups")
+    ev = groups_on_day(ev, feed.memberships, name, out=f"_{role}_groups")
     ev = explode_groups(ev, f"_{role}_groups", alt, out=out, seq=f"{role}_group_seq").drop(f"_{role}_groups")
     label = F.col(out)
     for step in config.steps:
@@ -147,12 +146,9 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
             other = F.col("label_src") if role == "tgt" else F.col(ROLE_COLUMNS["tgt"][1])
             ev = ev.where(label.isNotNull() & (label != UNATTRIBUTED) & other.isNotNull() & (other != UNATTRIBUTED))
         elif step == "exclude":
-            ex = load_rules(feed.table("actor_exclusions").withColumnRenamed("exclusion_seq", "rule_seq"), role,
-                            with_result=False)
-            ev = ev.where(~excluded(label, F.col(name), F.col("date"), ex))
+            ev = ev.where(~excluded(label, F.col(name), F.col("date"), feed.exclusions(role)))
         elif step == "rules":
-            rules = load_rules(feed.table("label_rules"), role)
-            ev = ev.withColumn(out, apply_rules(label, F.col(name), F.col("date"), rules))
+            ev = ev.withColumn(out, apply_rules(label, F.col(name), F.col("date"), feed.rules(role)))
         else:
             raise ValueError(f"unknown resolution step {step!r}")
     return split_labels(ev, out, part_no=f"{role}_part_no")

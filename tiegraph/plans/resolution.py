@@ -10,10 +10,10 @@ from tiegraph.operators.labels import (attach_display_labels, collapse_foreign_g
                                        revert_generic_labels as revert)
 from tiegraph.operators.memberships import (explode_groups, groups_on_day,
                                             prepare_memberships, wide_memberships)
-from tiegraph.operators.rules import apply_rules, excluded, load_rules, split_labels
+from tiegraph.operators.rules import apply_rules, excluded, split_labels
 from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import HOME_COW, Feed
-from tiegraph.functions import attributed_label, specific_name
+from tiegraph.functions import attributed_label
 from tiegraph.sources.tables import write_new
 from tiegraph.session import fresh_path
 
@@ -35,11 +35,10 @@ def active_group_lists(spark: SparkSession, root: str) -> DataFrame:
     """Per event and role, the groups the named person belonged to on the event day."""
     feed = Feed(spark, root)
     ev = feed.events(attributed=False)
-    members = prepare_memberships(feed.table("actor_memberships"))
     ends = ev.select("event_id", "date", F.inline(F.array(
         F.struct(F.lit("src").alias("role"), F.col("source_name").alias("name")),
         F.struct(F.lit("tgt").alias("role"), F.col("target_name").alias("name")))))
-    found = groups_on_day(ends, members, "name")
+    found = groups_on_day(ends, feed.memberships, "name")
     return found.where(F.size("groups") > 0).select(
         "event_id", "role", "groups", F.size("groups").cast("int").alias("n_groups"))
 
@@ -48,9 +47,8 @@ def enriched_events(feed: Feed) -> DataFrame:
     """Current dated events with month, labels, duplicate reports removed and group lists."""
     ev = feed.events()
     ev = keep_first_attributed(ev, ["source_name", "target_name", "date", "cameo_code"])
-    members = prepare_memberships(feed.table("actor_memberships"))
-    ev = groups_on_day(ev, members, "source_name", out="src_groups")
-    ev = groups_on_day(ev, members, "target_name", out="tgt_groups")
+    ev = groups_on_day(ev, feed.memberships, "source_name", out="src_groups")
+    ev = groups_on_day(ev, feed.memberships, "target_name", out="tgt_groups")
     return ev.withColumn("ym", F.trunc("date", "month"))
 
 
@@ -73,13 +71,13 @@ def explode_source_groups(spark: SparkSession, root: str) -> DataFrame:
     """One row per group the source belonged to on the day; no group keeps the label."""
     feed = Feed(spark, root)
     ev = feed.events()
-    ev = groups_on_day(ev, prepare_memberships(feed.table("actor_memberships")), "source_name", out="src_groups")
+    ev = groups_on_day(ev, feed.memberships, "source_name", out="src_groups")
     return explode_groups(ev, "src_groups", "alt_src").select("event_id", "seq", "label", "goldstein")
 
 
 def _ruled(feed: Feed, role: str = "src") -> DataFrame:
     ev = feed.events(attributed=False)
-    rules = load_rules(feed.table("label_rules"), role)
+    rules = feed.rules(role)
     return ev.withColumn("label", apply_rules(F.col("alt_src"), F.col("source_name"), F.col("date"), rules))
 
 
@@ -97,9 +95,7 @@ def exclude_listed_actors(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the events that no exclusion matches at its end, within its date range."""
     feed = Feed(spark, root)
     ev = feed.events(attributed=False)
-    ex = feed.table("actor_exclusions").withColumnRenamed("exclusion_seq", "rule_seq")
-    src = load_rules(ex, "src", with_result=False)
-    tgt = load_rules(ex, "tgt", with_result=False)
+    src, tgt = feed.exclusions("src"), feed.exclusions("tgt")
     hit = (excluded(F.col("alt_src"), F.col("source_name"), F.col("date"), src)
            | excluded(F.col("alt_tgt"), F.col("target_name"), F.col("date"), tgt))
     return ev.where(~hit).select("event_id")
@@ -141,14 +137,11 @@ def resolve_sources(feed: Feed, ev: DataFrame | None = None, label: str = "label
     """Full source resolution: groups on the day replace the label, label rules rewrite it,
     exclusions drop rows, and combined labels split into one row per group."""
     ev = feed.events() if ev is None else ev
-    members = prepare_memberships(feed.table("actor_memberships"))
-    ev = groups_on_day(ev, members, "source_name", out="src_groups")
+    ev = groups_on_day(ev, feed.memberships, "source_name", out="src_groups")
     ev = explode_groups(ev, "src_groups", "alt_src", out=label, seq="group_seq")
-    rules = load_rules(feed.table("label_rules"), "src")
+    rules = feed.rules("src")
     ev = ev.withColumn(label, apply_rules(F.col(label), F.col("source_name"), F.col("date"), rules))
-    ex = load_rules(feed.table("actor_exclusions").withColumnRenamed("exclusion_seq", "rule_seq"), "src",
-                    with_result=False)
-    ev = ev.where(~excluded(F.col(label), F.col("source_name"), F.col("date"), ex))
+    ev = ev.where(~excluded(F.col(label), F.col("source_name"), F.col("date"), feed.exclusions("src")))
     return split_labels(ev, label)
 
 
