@@ -64,7 +64,8 @@ def matches(rule, label, name, day):
             and (rule["date_to"] is None or (day is not None and day <= rule["date_to"])))
 
 
-def model(root):
+def context(root):
+    """The current deliveries and the coding and resolution steps over one table folder."""
     raw = rows(root, "raw_events")
     cols = list(raw[0].keys())
     current = {}
@@ -99,34 +100,41 @@ def model(root):
     rules = sorted(rows(root, "label_rules"), key=lambda r: r["rule_seq"])
     exclusions = rows(root, "actor_exclusions")
 
-    def resolve(ev, role):
+    def resolve(ev, role, steps):
         name, alt, ag, cw, country = jobs.ROLE_COLUMNS[role]
         out = []
         for e in ev:
             spans = [g for s, t, g in members.get(e[name], []) if s is not None and t is not None
                      and s <= e["date"] <= t]
             for g in spans if spans else [e[alt]]:
-                r = dict(e)
-                lab = g
-                if lab in GENERIC:
-                    lab = e[name]
-                if e[ag] == "GOV" and e[cw] != HOME_COW and e[country] is not None:
-                    lab = "Government of " + e[country]
-                other = e["label_src"] if role == "tgt" else e["alt_tgt"]
-                if lab is None or lab == "Unattributed" or other is None or other == "Unattributed":
+                lab, dropped = g, False
+                for step in steps:
+                    if step == "revert" and lab in GENERIC:
+                        lab = e[name]
+                    elif step == "collapse" and e[ag] == "GOV" and e[cw] != HOME_COW and e[country] is not None:
+                        lab = "Government of " + e[country]
+                    elif step == "named_both":
+                        other = e["label_src"] if role == "tgt" else e["alt_tgt"]
+                        dropped |= lab is None or lab == "Unattributed" or other is None or other == "Unattributed"
+                    elif step == "exclude":
+                        dropped |= any(x["role"] == role and matches(x, lab, e[name], e["date"]) for x in exclusions)
+                    elif step == "rules":
+                        for rule in rules:
+                            if rule["role"] == role and matches(rule, lab, e[name], e["date"]):
+                                lab = rule["new_label"]
+                    if dropped:
+                        break
+                if dropped:
                     continue
-                if any(x["role"] == role and matches(x, lab, e[name], e["date"]) for x in exclusions):
-                    continue
-                for rule in rules:
-                    if rule["role"] == role and matches(rule, lab, e[name], e["date"]):
-                        lab = rule["new_label"]
                 for part in (lab.split("; ") if lab is not None else [None]):
-                    r2 = dict(r)
-                    r2[f"label_{role}"] = part
-                    out.append(r2)
+                    out.append(dict(e, **{f"label_{role}": part}))
         return out
 
-    events = []
+    return current, agent, cow, resolve
+
+
+def coded_events(current, agent, cow):
+    out = []
     for e in current.values():
         day = parse_day(e["event_date"])
         if day is None:
@@ -137,12 +145,21 @@ def model(root):
         for role, name, country in (("src", "source_name", "source_country"), ("tgt", "target_name", "target_country")):
             lab = label_of(e[name])
             ev[f"alt_{role}"] = "Unattributed" if lab is not None and lab == e[country] else lab
+        ev["gov_score"] = ev["goldstein"] if ev["cow_tgt"] == HOME_COW and ev["agent_tgt"] == "GOV" else None
+        out.append(ev)
+    return out
+
+
+def yearly_model(root):
+    current, agent, cow, resolve = context(root)
+    events = []
+    for ev in coded_events(current, agent, cow):
         domestic = ev["cow_src"] == HOME_COW and ev["agent_src"] != "GOV"
         foreign = ev["cow_src"] != HOME_COW and ev["agent_src"] in ("REB", "GOV", "OPP")
-        if e["location_country"] == HOME and (domestic or foreign):
-            ev["gov_score"] = ev["goldstein"] if ev["cow_tgt"] == HOME_COW and ev["agent_tgt"] == "GOV" else None
+        if ev["location_country"] == HOME and (domestic or foreign):
             events.append(ev)
-    src = resolve(events, "src")
+    steps = jobs.YEARLY.steps
+    src = resolve(events, "src", steps)
 
     def keep_labels(rowset, test):
         by = {}
@@ -160,7 +177,7 @@ def model(root):
         return any(r["cow_src"] == HOME_COW for r in rs) or (scores and statistics.median(scores) < 0)
 
     src = keep_labels(keep_labels(src, material), opposed)
-    tgt = resolve(src, "tgt")
+    tgt = resolve(src, "tgt", steps)
     sources_now = {r["label_src"] for r in tgt if r["label_src"] is not None}
     tgt = [r for r in tgt if r["label_tgt"] in sources_now or r["label_tgt"] == "Government"]
     tgt = [r for r in tgt if r["label_src"] != r["label_tgt"] and r["label_tgt"] != "Unattributed"
@@ -208,10 +225,53 @@ def test_yearly_job_matches_model(spark, small_dir, odd_dir, which):
     root = small_dir if which == "small" else odd_dir
     base = tempfile.mkdtemp(prefix="model-") + "/yearly"
     edges = jobs.period_network(spark, root, jobs.YEARLY, output=base)
-    want_ids, want_edges, want_nodes = model(root)
+    want_ids, want_edges, want_nodes = yearly_model(root)
     got_ids = {r.actor: r.id for r in spark.read.parquet(f"{base}/ids").collect()}
     assert got_ids == want_ids
     got_edges = {(r.srcnum, r.tgtnum, r.period, round(r.mean_gold, 6), r.n_events) for r in edges.collect()}
     assert got_edges == want_edges
     got_nodes = {r.srcnum: (r.start, r.end) for r in spark.read.parquet(f"{base}/nodes").collect()}
     assert got_nodes == want_nodes
+
+
+def months_between(a: dt.date, b: dt.date) -> int:
+    return (b.year - a.year) * 12 + b.month - a.month
+
+
+def monthly_model(root):
+    current, agent, cow, resolve = context(root)
+    events = [ev for ev in coded_events(current, agent, cow)
+              if ev["cow_src"] == HOME_COW and ev["cow_tgt"] == HOME_COW and ev["agent_src"] not in ("BUS", "GOV")]
+    for ev in events:
+        ev["ym"] = ev["date"].replace(day=1)
+    steps = jobs.MONTHLY.steps
+    src = resolve(events, "src", steps)
+    panel = {}
+    for r in src:
+        panel.setdefault(r["label_src"], {}).setdefault(r["ym"], []).append(r["gov_score"])
+    cap = jobs.MONTHLY.data_end
+    members = set()
+    for label, months in panel.items():
+        scores = {m: [v for v in vs if v is not None] for m, vs in months.items()}
+        seen = sorted((m, sum(v) / len(v)) for m, v in scores.items() if v)
+        for i, (m, score) in enumerate(seen):
+            nxt = seen[i + 1][0] if i + 1 < len(seen) else None
+            month = m
+            while month <= cap and months_between(m, month) <= 24 and (nxt is None or month < nxt):
+                if score < 0:
+                    members.add((label, month))
+                month = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    active = [r for r in src if r["label_src"] is not None and (r["label_src"], r["ym"]) in members]
+    tgt = resolve(active, "tgt", steps)
+    kept = [r for r in tgt if r["label_tgt"] is not None and (r["label_tgt"], r["ym"]) in members
+            and r["label_src"] != r["label_tgt"]]
+    return sorted((r["event_id"], r["label_src"], r["label_tgt"], r["ym"]) for r in kept)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_monthly_job_matches_model(spark, mid_dir, odd_dir, which):
+    root = mid_dir if which == "mid" else odd_dir
+    base = tempfile.mkdtemp(prefix="model-") + "/monthly"
+    edges = jobs.monthly_membership_network(spark, root, output=base)
+    got = sorted((r.event_id, r.label_src, r.label_tgt, r.ym) for r in edges.collect())
+    assert got == monthly_model(root)
