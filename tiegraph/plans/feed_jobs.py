@@ -15,7 +15,7 @@ from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import Feed
 from tiegraph.session import fresh_path, work_dir
 from tiegraph.sources.feed import read_coded_tsv, write_coded_tsv
-from tiegraph.sources.merge import merge_into
+from tiegraph.sources.merge import merge_into, table_exists
 from tiegraph.sources.tables import RAW_COLUMNS, write_new
 
 CODED_COLUMNS = ["event_id", "loaded_at", "event_date", "source_name", "target_name", "iso_src", "cow_src",
@@ -79,7 +79,6 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, table: str, buckets:
     Only rows loaded after the newest load time already in the table are merged, so a rerun
     of a batch, or an older batch, changes nothing.
     """
-    from tiegraph.sources.merge import table_exists
     if table_exists(spark, table):
         newest = spark.read.parquet(table).agg(F.max("loaded_at")).first()[0]
         if newest is not None:
