@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
-    """Exact median of the non-null values per key (mean of the two middle values if even).
+def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, value, _c): how many rows of each key carry each value, nulls included.
 
-    Values are first counted per (key, value) with a partial aggregate, so a key holding a
-    third of all rows is reduced to its distinct values before anything is sorted; the
-    middle ranks are then found on the running counts.
+    A partial aggregate: a key holding a third of all rows is cut down to its distinct
+    values in every map task, before the shuffle.
     """
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def median_from_histogram(hist: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median per key of a value histogram (mean of the two middle values if even),
+    found on running counts over the key's distinct non-null values."""
     keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = hist.where(F.col(value).isNotNull())
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumns({"_cum": F.sum("_c").over(running),
                                  "_n": F.sum("_c").over(Window.partitionBy(*keys))})
@@ -30,21 +35,38 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     return ranked.groupBy(*keys).agg(((at(lo_rank) + at(hi_rank)) / 2).alias(out))
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median of the non-null values per key (mean of the two middle values if even).
+
+    Values are first counted per (key, value) with a partial aggregate, so a key holding a
+    third of all rows is reduced to its distinct values before anything is sorted; the
+    middle ranks are then found on the running counts.
+    """
+    hist = value_histogram(df.where(F.col(value).isNotNull()), keys, value)
+    return median_from_histogram(hist, keys, value, out)
+
+
 def score_summary(df: DataFrame, key: str, score: str = "goldstein", material: float = -5.0,
                   factor: float = 3.0) -> DataFrame:
     """Per key: mean, exact median, minimum and maximum score, the material-weighted mean
     (scores strictly below ``material`` multiplied by ``factor``), and the counts of
-    material (< material) and verbal (between material and 0, both exclusive) hostile events."""
-    s = F.col(score)
-    stats = df.groupBy(key).agg(
-        F.avg(s).alias("mean_gold"),
+    material (< material) and verbal (between material and 0, both exclusive) hostile events.
+
+    Everything comes from one (key, score) histogram, so the events are aggregated once.
+    """
+    hist = value_histogram(df, [key], score)
+    s, c = F.col(score), F.col("_c")
+    scored = F.when(s.isNotNull(), c)
+    weighted = F.when(s < material, s * factor).otherwise(s)
+    stats = hist.groupBy(key).agg(
+        (F.sum(s * c) / F.sum(scored)).alias("mean_gold"),
         F.min(s).alias("min_gold"),
         F.max(s).alias("max_gold"),
-        F.avg(F.when(s < material, s * factor).otherwise(s)).alias("weighted_mean"),
-        F.count_if(s < material).alias("n_material"),
-        F.count_if((s > material) & (s < 0)).alias("n_verbal"),
+        (F.sum(weighted * c) / F.sum(scored)).alias("weighted_mean"),
+        F.coalesce(F.sum(F.when(s < material, c)), F.lit(0)).cast("long").alias("n_material"),
+        F.coalesce(F.sum(F.when((s > material) & (s < 0), c)), F.lit(0)).cast("long").alias("n_verbal"),
     )
-    med = exact_median(df, [key], score, "median_gold")
+    med = median_from_histogram(hist, [key], score, "median_gold")
     return stats.join(med, key, "left")
 
 
