@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiegraph.operators.aggregates import exact_median
+from tiegraph.operators.aggregates import median_from_histogram, value_histogram
 
 
 def scope_events(coded: DataFrame, home: str, home_cow: int,
@@ -19,11 +19,6 @@ def scope_events(coded: DataFrame, home: str, home_cow: int,
     return coded.where((F.col("location_country") == home) & (domestic | foreign))
 
 
-def actor_domestic(df: DataFrame, label: str, home_cow: int, cow: str = "cow_src") -> DataFrame:
-    """Per label: whether any of its events has a home-country source."""
-    return df.groupBy(label).agg(F.bool_or(F.col(cow) == home_cow).alias("domestic"))
-
-
 def material_actors(df: DataFrame, label: str, home_cow: int, threshold: float = 5.0,
                     score: str = "goldstein") -> DataFrame:
     """Per label: domestic, min and max score, and kept = domestic or a material action
@@ -39,10 +34,13 @@ def material_actors(df: DataFrame, label: str, home_cow: int, threshold: float =
 def opposed_actors(df: DataFrame, label: str, home_cow: int, directed: str = "gov_score") -> DataFrame:
     """Per label: domestic, the exact median directed score and kept = domestic or median < 0.
 
-    A foreign actor with no directed events has a null median and is not kept.
+    A foreign actor with no directed events has a null median and is not kept. Both come
+    from one (label, domestic, score) histogram, so the events are aggregated once.
     """
-    dom = actor_domestic(df, label, home_cow)
-    med = exact_median(df, [label], directed, "med_gov")
+    marked = df.withColumn("_dom", F.coalesce(F.col("cow_src") == home_cow, F.lit(False)))
+    hist = value_histogram(marked, [label, "_dom"], directed)
+    dom = hist.groupBy(label).agg(F.bool_or("_dom").alias("domestic"))
+    med = median_from_histogram(hist, [label], directed, "med_gov")
     out = dom.join(med, label, "left")
     return out.withColumn("kept", F.col("domestic") | F.coalesce(F.col("med_gov") < 0, F.lit(False)))
 
