@@ -38,10 +38,18 @@ def sector_lookup(sector_codes: DataFrame) -> DataFrame:
     return latest_by_line(sector_codes, "phrase", ["agent"])
 
 
-def _small_rows(df: DataFrame, limit: int) -> list | None:
-    """The rows of a dictionary when there are at most ``limit`` of them, else None."""
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
+def _latest_small(df: DataFrame, key: str, values: list[str], limit: int,
+                  order: str = "line_no") -> dict | None:
+    """key -> values of the latest line, when the dictionary has at most ``limit`` lines
+    (a bounded collect, no shuffle), else None."""
+    rows = df.select(order, key, *values).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    latest = {}
+    for r in sorted(rows, key=lambda r: r[order]):
+        if r[key] is not None:
+            latest[r[key]] = tuple(r[v] for v in values)
+    return latest
 
 
 @dataclass
@@ -58,19 +66,19 @@ class Dictionaries:
               limit: int = MAX_LITERAL_ENTRIES) -> "Dictionaries":
         countries = country_lookup(country_codes)
         sectors = sector_lookup(sector_codes)
-        crows = _small_rows(countries, limit)
-        srows = _small_rows(sectors, limit)
+        crows = _latest_small(country_codes, "country", ["iso", "cow"], limit)
+        srows = _latest_small(sector_codes, "phrase", ["agent"], limit)
         cmap = pmap = None
         if crows is not None:
-            entries = [x for r in crows if r["country"] is not None for x in
-                       (F.lit(r["country"]), F.struct(F.lit(r["iso"]).cast("string").alias("iso"),
-                                                      F.lit(r["cow"]).cast("int").alias("cow")))]
+            entries = [x for country, (iso, cow) in crows.items() for x in
+                       (F.lit(country), F.struct(F.lit(iso).cast("string").alias("iso"),
+                                                 F.lit(cow).cast("int").alias("cow")))]
             cmap = (F.create_map(*entries) if entries
                     else F.create_map().cast("map<string,struct<iso:string,cow:int>>"))
         if srows is not None:
             ranks = {a: i + 1 for i, a in enumerate(AGENT_PRIORITY)}
-            entries = [x for r in srows if r["phrase"] is not None and r["agent"] in ranks
-                       for x in (F.lit(r["phrase"]), F.lit(ranks[r["agent"]]))]
+            entries = [x for phrase, (agent,) in srows.items() if agent in ranks
+                       for x in (F.lit(phrase), F.lit(ranks[agent]))]
             pmap = F.create_map(*entries) if entries else F.create_map().cast("map<string,int>")
         return cls(countries, sectors, cmap, pmap)
 
