@@ -193,7 +193,7 @@ def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARL
     resolved = stage(resolve_end(feed, ev, "src", config), f"{base}/_resolved_sources")
     sources = stage(select_actors(resolved, config), f"{base}/_sources")
 
-    targets = resolve_end(feed, sources, "tgt", config)
+    targets = stage(resolve_end(feed, sources, "tgt", config), f"{base}/_resolved_targets")
     targets = keep_member_targets(targets, config.allow_targets, src="label_src", tgt="label_tgt")
     targets = targets.where((F.col("label_src") != F.col("label_tgt")) & (F.col("label_tgt") != UNATTRIBUTED))
     targets = keep_first(targets, ["label_src", "label_tgt", "date", "cameo_code"])
@@ -275,7 +275,7 @@ def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig =
                                                                       "max_gold", "weighted_mean")]),
         "label_src", "left")
     write_new(summary, f"{base}/actor_summary")
-    targets = resolve_end(feed, sources, "tgt", config)
+    targets = stage(resolve_end(feed, sources, "tgt", config), f"{base}/_resolved_targets")
     targets = keep_member_targets(targets, config.allow_targets, src="label_src", tgt="label_tgt")
     targets = targets.where((F.col("label_src") != F.col("label_tgt")) & (F.col("label_tgt") != UNATTRIBUTED))
     edges = keep_first(targets, ["label_src", "label_tgt", "date", "cameo_code"]).select(
