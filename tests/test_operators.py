@@ -294,3 +294,14 @@ def test_conflict_months_with_lead_in(spark):
     assert min(lead) == D(2000, 1, 1) and max(lead) == D(2000, 5, 1)
     early = {r.ym for r in conflict_country_months(cy, lead_years=1).collect()}
     assert D(1999, 3, 1) in early and D(1999, 2, 1) not in early
+
+
+def test_membership_paths_agree_on_tables(spark, small_dir):
+    from tiegraph.plans.inputs import Feed
+    feed = Feed(spark, small_dir)
+    ev = feed.events(attributed=False).select("event_id", "source_name", "date")
+    members = prepare_memberships(feed.table("actor_memberships"))
+    wide = groups_on_day(ev, members, "source_name").select("event_id", "groups")
+    pairs = groups_on_day(ev, members, "source_name", broadcast_limit=0).select("event_id", "groups")
+    assert wide.where(F.size("groups") > 0).count() > 0
+    assert wide.exceptAll(pairs).count() == 0 and pairs.exceptAll(wide).count() == 0
