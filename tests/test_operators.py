@@ -41,7 +41,7 @@ def _memberships(spark, rows):
         "start_date string, end_date string, aliases string")
 
 
-@pytest.mark.parametrize("limit", [200_000, 0], ids=["broadcast", "distinct_pairs"])
+@pytest.mark.parametrize("limit", [500_000, 0], ids=["broadcast", "distinct_pairs"])
 def test_groups_on_day_inclusive_bounds(spark, limit):
     members = prepare_memberships(_memberships(spark, [
         ("Person P", "G1", "beginning of time", "1999-12-31"),
@@ -57,7 +57,7 @@ def test_groups_on_day_inclusive_bounds(spark, limit):
     assert got == {1: ["G1", "G2"], 2: ["G2"], 3: ["G2", "G3"], 4: [], 5: []}
 
 
-@pytest.mark.parametrize("limit", [200_000, 0], ids=["broadcast", "distinct_pairs"])
+@pytest.mark.parametrize("limit", [500_000, 0], ids=["broadcast", "distinct_pairs"])
 def test_more_than_twenty_memberships_and_dictionary_order(spark, limit):
     rows = [("Person Q", f"G{k}", "2000-01-01", "2000-12-31") for k in range(25, 0, -1)]
     rows += [("Person Q", "X", "2000-01-01", "2000-12-31"), ("Person Q", "NATO", "2000-01-01", "2000-12-31"),
@@ -296,12 +296,14 @@ def test_conflict_months_with_lead_in(spark):
     assert D(1999, 3, 1) in early and D(1999, 2, 1) not in early
 
 
-def test_membership_paths_agree_on_tables(spark, small_dir):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_membership_paths_agree_on_tables(spark, small_dir, odd_dir, which):
     from tiegraph.plans.inputs import Feed
-    feed = Feed(spark, small_dir)
-    ev = feed.events(attributed=False).select("event_id", "source_name", "date")
+    feed = Feed(spark, small_dir if which == "small" else odd_dir)
+    ev = feed.events(attributed=False).select("event_id", "source_name", "target_name", "date")
     members = prepare_memberships(feed.table("actor_memberships"))
-    wide = groups_on_day(ev, members, "source_name").select("event_id", "groups")
-    pairs = groups_on_day(ev, members, "source_name", broadcast_limit=0).select("event_id", "groups")
-    assert wide.where(F.size("groups") > 0).count() > 0
-    assert wide.exceptAll(pairs).count() == 0 and pairs.exceptAll(wide).count() == 0
+    for name in ("source_name", "target_name"):
+        wide = groups_on_day(ev, members, name).select("event_id", "groups")
+        pairs = groups_on_day(ev, members, name, broadcast_limit=0).select("event_id", "groups")
+        assert wide.where(F.size("groups") > 0).count() > 0
+        assert wide.exceptAll(pairs).count() == 0 and pairs.exceptAll(wide).count() == 0

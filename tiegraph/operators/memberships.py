@@ -46,39 +46,43 @@ def membership_lists(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("actor").agg(F.array_sort(F.collect_list(entry)).alias("spans"))
 
 
-# Largest number of people whose membership lists are broadcast to the events.
-BROADCAST_PEOPLE = 200_000
+# Largest number of membership rows broadcast to the events (a few tens of MB).
+BROADCAST_MEMBERSHIPS = 500_000
 
 
-def lists_fit_broadcast(lists: DataFrame, limit: int = BROADCAST_PEOPLE) -> bool:
-    """Whether the membership lists hold at most ``limit`` people (a bounded count)."""
-    return lists.limit(limit + 1).count() <= limit
+def fits_broadcast(memberships: DataFrame, limit: int = BROADCAST_MEMBERSHIPS) -> bool:
+    """Whether the dictionary holds at most ``limit`` membership rows (a bounded count)."""
+    return memberships.limit(limit + 1).count() <= limit
 
 
 @dataclass(frozen=True)
 class MembershipIndex:
-    """Membership lists (one ordered array per person) and whether they are small enough to
-    broadcast; build it once and reuse it for both ends of the events."""
+    """Memberships prepared for the interval join; build it once and reuse it for both ends.
+
+    When the whole dictionary has at most ``broadcast_limit`` rows, ``lists`` holds one
+    ordered array per person, to be broadcast; every array is then bounded by that limit.
+    """
 
     memberships: DataFrame
-    lists: DataFrame
+    lists: DataFrame | None
     broadcast: bool
 
     @classmethod
-    def build(cls, memberships: DataFrame, broadcast_limit: int = BROADCAST_PEOPLE) -> "MembershipIndex":
-        lists = membership_lists(memberships)
-        return cls(memberships, lists, bool(broadcast_limit) and lists_fit_broadcast(lists, broadcast_limit))
+    def build(cls, memberships: DataFrame, broadcast_limit: int = BROADCAST_MEMBERSHIPS) -> "MembershipIndex":
+        if broadcast_limit and fits_broadcast(memberships, broadcast_limit):
+            return cls(memberships, membership_lists(memberships), True)
+        return cls(memberships, None, False)
 
 
 def groups_on_day(events: DataFrame, memberships: DataFrame | MembershipIndex, name: str, day: str = "date",
-                  out: str = "groups", broadcast_limit: int = BROADCAST_PEOPLE) -> DataFrame:
+                  out: str = "groups", broadcast_limit: int = BROADCAST_MEMBERSHIPS) -> DataFrame:
     """Add ``out``: the groups the person named in ``name`` belonged to on ``day`` (may be empty).
 
-    When the dictionary holds at most ``broadcast_limit`` people, their lists are broadcast
-    and each event filters its person's list in place: no shuffle of the events. Above
-    that, the join runs on the distinct (name, day) pairs, not on the events - a name that
-    is in a third of all events still gives one pair per day - and only pairs with an
-    active group are joined back to the events on (name, day).
+    A small dictionary (see ``MembershipIndex``) is broadcast as one array per person and each
+    event filters its person's array in place: no shuffle of the events. A large one is
+    joined on the distinct (name, day) pairs instead (see ``active_groups``) - a name that is
+    in a third of all events still gives one pair per day - and only pairs with an active
+    group are joined back to the events on (name, day).
     """
     index = memberships if isinstance(memberships, MembershipIndex) else MembershipIndex.build(
         memberships, broadcast_limit)
@@ -97,14 +101,30 @@ def groups_on_day(events: DataFrame, memberships: DataFrame | MembershipIndex, n
 
 def active_groups(keys: DataFrame, memberships: DataFrame, name: str, day: str,
                   out: str = "groups") -> DataFrame:
-    """Distinct (name, day) keys with the non-empty list of groups active on that day."""
-    pairs = keys.where(F.col(name).isNotNull() & F.col(day).isNotNull()).distinct()
-    lists = membership_lists(memberships)
-    joined = pairs.join(lists, pairs[name] == lists["actor"], "inner")
+    """Distinct (name, day) keys with the non-empty list of groups active on that day.
+
+    An interval join with an equality key: each membership is listed once for every year it
+    covers (only years the keys span), joined to the keys on (name, year) and tested on the
+    day. A person's memberships are never gathered into one row; only those active on one
+    day are, which is the result itself.
+    """
+    pairs = keys.where(F.col(name).isNotNull() & F.col(day).isNotNull()).distinct().withColumn(
+        "_year", F.year(day))
+    span = pairs.agg(F.min("_year"), F.max("_year")).first()
+    if span[0] is None:
+        return pairs.select(name, day, F.array().cast("array<string>").alias(out)).limit(0)
+    lo = F.greatest(F.year("start_date"), F.lit(span[0]))
+    hi = F.least(F.year("end_date"), F.lit(span[1]))
+    years = (memberships.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+             .select(F.col("actor").alias("_actor"), "line_no", "affiliation", "start_date", "end_date",
+                     lo.alias("_lo"), hi.alias("_hi"))
+             .where(F.col("_lo") <= F.col("_hi"))
+             .withColumn("_year", F.explode(F.sequence("_lo", "_hi"))))
     d = F.col(day)
-    active = F.filter("spans", lambda s: (s["start_date"] <= d) & (s["end_date"] >= d))
-    return (joined.select(name, day, F.transform(active, lambda s: s["affiliation"]).alias(out))
-            .where(F.size(out) > 0))
+    hits = pairs.join(years, (pairs[name] == years["_actor"]) & (pairs["_year"] == years["_year"])
+                      & (years["start_date"] <= d) & (years["end_date"] >= d), "inner")
+    lists = hits.groupBy(name, day).agg(F.array_sort(F.collect_list(F.struct("line_no", "affiliation"))).alias("_l"))
+    return lists.select(name, day, F.transform("_l", lambda s: s["affiliation"]).alias(out))
 
 
 def explode_groups(events: DataFrame, groups: str, label: str, out: str = "label",
