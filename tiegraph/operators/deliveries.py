@@ -29,27 +29,6 @@ def current_deliveries(raw: DataFrame, key: str = "event_id", order: str = "load
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def delivery_summary(raw: DataFrame) -> DataFrame:
-    """Per event id: the current delivery plus counts of deliveries and corrections.
-
-    ``corrected`` is true when the id's rows carry more than one distinct
-    (cameo_code, intensity) pair, nulls compared as equal.
-    """
-    cols = raw.columns
-    row = F.struct(F.col("loaded_at").alias("_order"), *[F.col(c) for c in cols])
-    agg = raw.groupBy("event_id").agg(
-        F.max(row).alias("_current"),
-        F.count(F.lit(1)).alias("n_deliveries"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.collect_set(F.struct("cameo_code", "intensity")).alias("_pairs"),
-    )
-    return agg.select(
-        *[F.col(f"_current.{c}").alias(c) for c in cols],
-        "first_loaded_at", "n_deliveries",
-        (F.size("_pairs") > 1).alias("corrected"),
-    )
-
-
 # Reasons, in the order the checks run.
 REASONS = ("bad_date", "bad_code", "bad_score", "missing_actor")
 
