@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiegraph.functions import month_start, parse_date
-from tiegraph.operators.coding import code_events, drop_uncoded
+from tiegraph.operators.coding import code_events, drop_uncoded, with_country
 from tiegraph.operators.conflicts import conflict_country_months as country_months
 from tiegraph.operators.deliveries import failed_check
 from tiegraph.operators.labels import named
@@ -207,11 +207,8 @@ def conflict_country_months(spark: SparkSession, root: str) -> DataFrame:
 def events_in_conflict_months(spark: SparkSession, root: str) -> DataFrame:
     """Current dated events located in a country-month at conflict, with its count and intensity."""
     feed = Feed(spark, root)
-    ev = feed.events(attributed=False)
-    ev = feed.coded(ev.withColumnRenamed("source_country", "_sc").withColumn("source_country",
-                                                                            F.col("location_country")),
-                    roles=("src",), agents=False)
-    ev = ev.withColumns({"cow_loc": F.col("cow_src"), "ym": month_start("date")})
+    ev = with_country(feed.events(attributed=False), "location_country", None, "cow_loc", feed.dicts)
+    ev = ev.withColumn("ym", month_start("date"))
     known = feed.dicts.countries.select(F.col("country").alias("location_country"))
     ev = ev.join(known, "location_country", "left_semi")
     months = country_months(feed.table("conflict_years")).withColumnRenamed("gwno_loc", "cow_loc")
