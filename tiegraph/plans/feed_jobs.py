@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiegraph.functions import month_start, parse_date
@@ -10,7 +10,6 @@ from tiegraph.operators.coding import code_events, drop_uncoded, with_country
 from tiegraph.operators.conflicts import conflict_country_months as country_months
 from tiegraph.operators.deliveries import failed_check
 from tiegraph.operators.labels import named
-from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.quality import sector_phrases, value_counts
 from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import Feed
@@ -171,18 +170,10 @@ def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
     raw = Feed(spark, root).raw
     counts = value_counts(raw, "country", [F.col("source_country"), F.col("target_country")]).unionByName(
         value_counts(raw, "cameo_code", [F.col("cameo_code")]))
-    return rank_within(counts, "field", [F.col("n").desc(), F.col("value").desc_nulls_last()]).select(
-        "field", "value", "n", "rank")
-
-
-def rank_within(df: DataFrame, group: str, order: list, out: str = "rank") -> DataFrame:
-    """Number rows 1..k within each ``group`` by ``order`` (unique within a group), without
-    gathering a group into one partition: rows are numbered once over (group, order) by
-    ranges, and each group's first number is subtracted."""
-    numbered = sequence_number(df, [F.col(group)] + order, "_seq")
-    starts = numbered.groupBy(group).agg(F.min("_seq").alias("_start"))
-    return (numbered.join(F.broadcast(starts), group)
-            .withColumn(out, (F.col("_seq") - F.col("_start") + 1).cast("int")).drop("_seq", "_start"))
+    # A field's values form a bounded vocabulary (countries, action codes), so ranking them
+    # in one window per field gathers a small table, not rows of the feed.
+    w = Window.partitionBy("field").orderBy(F.col("n").desc(), F.col("value").desc_nulls_last())
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).select("field", "value", "n", "rank")
 
 
 def sector_shares(spark: SparkSession, root: str) -> DataFrame:
