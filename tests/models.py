@@ -105,6 +105,8 @@ def context(root):
                         lab = e[name]
                     elif step == "collapse" and e[ag] == "GOV" and e[cw] != HOME_COW and e[country] is not None:
                         lab = "Government of " + e[country]
+                    elif step == "named":
+                        dropped |= lab is None or lab == "Unattributed"
                     elif step == "named_both":
                         other = e["label_src"] if role == "tgt" else e["alt_tgt"]
                         dropped |= lab is None or lab == "Unattributed" or other is None or other == "Unattributed"

@@ -1,4 +1,4 @@
-"""The yearly and monthly network jobs against a plain Python model of the same steps.
+"""The network jobs against a plain Python model of the same steps.
 
 The model (``tests.models``) runs every step with Python loops: current deliveries, coding,
 scope, groups on the day, generic labels, foreign governments, unnamed ends, exclusions,
@@ -18,16 +18,24 @@ from tests.models import HOME, HOME_COW, coded_events, context
 from tiegraph.plans import jobs
 
 
-def yearly_model(root):
+def period_of(config, day):
+    if config.period == "year":
+        return day.year
+    return sum(1 for b in config.breaks if b <= day)
+
+
+def selected_sources(root, config):
+    """Scope, source resolution and the actor tests of a preset, as rows."""
     current, agent, cow, resolve = context(root)
     events = []
     for ev in coded_events(current, agent, cow):
         domestic = ev["cow_src"] == HOME_COW and ev["agent_src"] != "GOV"
-        foreign = ev["cow_src"] != HOME_COW and ev["agent_src"] in ("REB", "GOV", "OPP")
-        if ev["location_country"] == HOME and (domestic or foreign):
+        foreign = ev["cow_src"] != HOME_COW and ev["agent_src"] in config.foreign_agents
+        in_scope = domestic or (foreign and config.scope == "home")
+        if ev["location_country"] == HOME and in_scope:
+            ev["country_score"] = ev["goldstein"] if ev["cow_tgt"] == HOME_COW else None
             events.append(ev)
-    steps = jobs.YEARLY.steps
-    src = resolve(events, "src", steps)
+    src = resolve(events, "src", config.steps)
 
     def keep_labels(rowset, test):
         by = {}
@@ -44,10 +52,17 @@ def yearly_model(root):
         scores = [r["gov_score"] for r in rs if r["gov_score"] is not None]
         return any(r["cow_src"] == HOME_COW for r in rs) or (scores and statistics.median(scores) < 0)
 
-    src = keep_labels(keep_labels(src, material), opposed)
-    tgt = resolve(src, "tgt", steps)
+    if config.material_filter:
+        src = keep_labels(src, material)
+    if config.opposed_filter:
+        src = keep_labels(src, opposed)
+    return src, resolve
+
+
+def deduplicated_targets(src, resolve, config):
+    tgt = resolve(src, "tgt", config.steps)
     sources_now = {r["label_src"] for r in tgt if r["label_src"] is not None}
-    tgt = [r for r in tgt if r["label_tgt"] in sources_now or r["label_tgt"] == "Government"]
+    tgt = [r for r in tgt if r["label_tgt"] in sources_now or r["label_tgt"] in config.allow_targets]
     tgt = [r for r in tgt if r["label_src"] != r["label_tgt"] and r["label_tgt"] != "Unattributed"
            and r["label_tgt"] is not None]
     firsts = {}
@@ -55,17 +70,24 @@ def yearly_model(root):
         k = (r["label_src"], r["label_tgt"], r["date"], r["cameo_code"])
         if k not in firsts or r["event_id"] < firsts[k]["event_id"]:
             firsts[k] = r
+    return list(firsts.values())
+
+
+def period_model(root, config):
+    src, resolve = selected_sources(root, config)
+    firsts = deduplicated_targets(src, resolve, config)
     first_src, first_tgt = {}, {}
     for r in src:
         first_src[r["label_src"]] = min(first_src.get(r["label_src"], r["event_id"]), r["event_id"])
-    for r in firsts.values():
+    for r in firsts:
         first_tgt[r["label_tgt"]] = min(first_tgt.get(r["label_tgt"], r["event_id"]), r["event_id"])
     order = sorted((0, f, a) for a, f in first_src.items()) + sorted(
         (1, f, a) for a, f in first_tgt.items() if a not in first_src)
     ids = {a: i for i, (_, _, a) in enumerate(order, 1)}
     groups = {}
-    for r in firsts.values():
-        groups.setdefault((ids[r["label_src"]], ids[r["label_tgt"]], r["date"].year), []).append(r["goldstein"])
+    for r in firsts:
+        key = (ids[r["label_src"]], ids[r["label_tgt"]], period_of(config, r["date"]))
+        groups.setdefault(key, []).append(r["goldstein"])
     edges = set()
     for (s, t, y), scores in groups.items():
         vals = [v for v in scores if v is not None]
@@ -73,24 +95,41 @@ def yearly_model(root):
             edges.add((s, t, y, round(sum(vals) / len(vals), 6), len(scores)))
     nodes = {}
     for r in src:
-        y = r["date"].year
+        y = period_of(config, r["date"])
         lo, hi = nodes.get(ids[r["label_src"]], (y, y))
         nodes[ids[r["label_src"]]] = (min(lo, y), max(hi, y))
-    return ids, edges, nodes
+    score = "country_score" if config.hostile_any_agent else "gov_score"
+    hostile = sorted((r["event_id"], r["label_src"]) for r in src if r[score] is not None and r[score] < 0)
+    return ids, edges, nodes, hostile
 
 
+@pytest.mark.parametrize("preset", ["YEARLY", "WAVES"])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_yearly_job_matches_model(spark, small_dir, odd_dir, which):
+def test_period_job_matches_model(spark, small_dir, odd_dir, which, preset):
     root = small_dir if which == "small" else odd_dir
-    base = tempfile.mkdtemp(prefix="model-") + "/yearly"
-    edges = jobs.period_network(spark, root, jobs.YEARLY, output=base)
-    want_ids, want_edges, want_nodes = yearly_model(root)
+    config = getattr(jobs, preset)
+    base = tempfile.mkdtemp(prefix="model-") + "/network"
+    edges = jobs.period_network(spark, root, config, output=base)
+    want_ids, want_edges, want_nodes, want_hostile = period_model(root, config)
     got_ids = {r.actor: r.id for r in spark.read.parquet(f"{base}/ids").collect()}
     assert got_ids == want_ids
     got_edges = {(r.srcnum, r.tgtnum, r.period, round(r.mean_gold, 6), r.n_events) for r in edges.collect()}
     assert got_edges == want_edges
     got_nodes = {r.srcnum: (r.start, r.end) for r in spark.read.parquet(f"{base}/nodes").collect()}
     assert got_nodes == want_nodes
+    got_hostile = sorted((r.event_id, r.label_src) for r in spark.read.parquet(f"{base}/hostile_events").collect())
+    assert got_hostile == want_hostile
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_event_job_matches_model(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    edges = jobs.actor_event_network(spark, root, output=tempfile.mkdtemp(prefix="model-") + "/events")
+    src, resolve = selected_sources(root, jobs.EVENTS)
+    rows = deduplicated_targets(src, resolve, jobs.EVENTS)
+    want = sorted((r["event_id"], r["label_src"], r["label_tgt"]) for r in rows)
+    got = sorted((r.event_id, r.label_src, r.label_tgt) for r in edges.collect())
+    assert got == want
 
 
 def months_between(a: dt.date, b: dt.date) -> int:
