@@ -136,7 +136,8 @@ def months_between(a: dt.date, b: dt.date) -> int:
     return (b.year - a.year) * 12 + b.month - a.month
 
 
-def monthly_model(root):
+def monthly_parts(root):
+    """The monthly job's resolved sources and its edge events, as rows."""
     current, agent, cow, resolve = context(root)
     events = [ev for ev in coded_events(current, agent, cow)
               if ev["cow_src"] == HOME_COW and ev["cow_tgt"] == HOME_COW and ev["agent_src"] not in ("BUS", "GOV")]
@@ -163,9 +164,81 @@ def monthly_model(root):
     tgt = resolve(active, "tgt", steps)
     kept = [r for r in tgt if r["label_tgt"] is not None and (r["label_tgt"], r["ym"]) in members
             and r["label_src"] != r["label_tgt"]]
+    return src, kept
+
+
+def monthly_model(root):
+    _, kept = monthly_parts(root)
     return sorted((r["event_id"], r["label_src"], r["label_tgt"], r["ym"]) for r in kept)
 
 
+def month_number(d: dt.date) -> int:
+    return (d.year - 1995) * 12 + d.month
+
+
+def next_month(d: dt.date) -> dt.date:
+    return (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+
+
+def runs(months, gap=24):
+    """Spells over sorted month numbers: a step of more than ``gap`` starts a new one."""
+    out = []
+    for m in sorted(months):
+        if out and m - out[-1][1] <= gap:
+            out[-1][1] = m
+        else:
+            out.append([m, m])
+    return out
+
+
+def dynamic_model(root):
+    src, kept = monthly_parts(root)
+    node_months = {}
+    for r in src:
+        if r["label_src"] is not None and r["label_src"] != "Unattributed":
+            node_months.setdefault(r["label_src"], set()).add(month_number(r["ym"]))
+    node_spells = {a: runs(ms) for a, ms in node_months.items()}
+    dyads = {}
+    for r in kept:
+        pair = tuple(sorted([r["label_src"], r["label_tgt"]]))
+        dyads.setdefault(pair, {}).setdefault(r["ym"], []).append(r["goldstein"])
+    cap = jobs.MONTHLY.data_end
+    edge_spells = {}
+    for pair, months in dyads.items():
+        scored = {m: [x for x in vs if x is not None] for m, vs in months.items()}
+        seen = sorted((m, sum(v) / len(v)) for m, v in scored.items() if v)
+        coop = set()
+        for i, (m, score) in enumerate(seen):
+            nxt = seen[i + 1][0] if i + 1 < len(seen) else None
+            month = m
+            while month <= cap and months_between(m, month) <= 24 and (nxt is None or month < nxt):
+                if score > 0:
+                    coop.add(month_number(month))
+                month = next_month(month)
+        if coop:
+            edge_spells[pair] = runs(coop)
+    series = []
+    for s in range(47):
+        lo, hi = 5 * s, 5 * s + 5
+        nodes = {a for a, sp in node_spells.items() if any(on < hi and last >= lo for on, last in sp)}
+        edges = {p for p, sp in edge_spells.items()
+                 if any(on < hi and last >= lo for on, last in sp) and p[0] in nodes and p[1] in nodes}
+        n, e = len(nodes), len(edges)
+        series.append((s, n, e, round(e / (n * (n - 1) / 2), 6) if n >= 2 else None))
+    return series
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_dynamic_job_matches_model(spark, mid_dir, odd_dir, which):
+    root = mid_dir if which == "mid" else odd_dir
+    series = jobs.dynamic_network(spark, root, output=tempfile.mkdtemp(prefix="model-") + "/dynamic")
+    got = sorted((r.slice, r.n_nodes, r.n_edges, None if r.density is None else round(r.density, 6))
+                 for r in series.collect())
+    want = dynamic_model(root)
+    assert got == want
+    assert any(e > 0 for _, _, e, _ in want) or which == "odd"
+
+
 @pytest.mark.parametrize("which", ["mid", "odd"])
 def test_monthly_job_matches_model(spark, mid_dir, odd_dir, which):
     root = mid_dir if which == "mid" else odd_dir
