@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins from measured sizes, splits skewed join partitions and
 # merges small shuffle partitions; input splits and shuffle partitions aim at 256 MB.
+# Streaming state (the alert stream's duplicate check) lives in RocksDB, off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
