@@ -154,6 +154,13 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
     return split_labels(ev, out, part_no=f"{role}_part_no")
 
 
+def select_and_stage(resolved: DataFrame, config: NetworkConfig, path: str) -> DataFrame:
+    """The selected sources, staged at ``path`` (the resolved table itself when no test applies)."""
+    if not (config.material_filter or config.opposed_filter):
+        return resolved
+    return stage(select_actors(resolved, config), path)
+
+
 def select_actors(ev: DataFrame, config: NetworkConfig) -> DataFrame:
     """Keep source labels that pass the material and opposed tests (domestic ones always)."""
     if config.material_filter:
@@ -191,7 +198,7 @@ def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARL
     base = output or fresh_path(spark, f"{config.period}_network")
     ev = with_period(scoped_events(feed, config), config)
     resolved = stage(resolve_end(feed, ev, "src", config), f"{base}/_resolved_sources")
-    sources = stage(select_actors(resolved, config), f"{base}/_sources")
+    sources = select_and_stage(resolved, config, f"{base}/_sources")
 
     targets = stage(resolve_end(feed, sources, "tgt", config), f"{base}/_resolved_targets")
     targets = keep_member_targets(targets, config.allow_targets, src="label_src", tgt="label_tgt")
@@ -268,7 +275,7 @@ def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig =
     feed = Feed(spark, root, current)
     base = output or fresh_path(spark, "event_network")
     resolved = stage(resolve_end(feed, scoped_events(feed, config), "src", config), f"{base}/_resolved_sources")
-    sources = stage(select_actors(resolved, config), f"{base}/_sources")
+    sources = select_and_stage(resolved, config, f"{base}/_sources")
     summary = score_summary(sources, "label_src").join(
         score_summary(sources.where(F.col("gov_score").isNotNull()), "label_src", score="gov_score")
         .select("label_src", *[F.col(c).alias(f"gov_{c}") for c in ("mean_gold", "median_gold", "min_gold",
