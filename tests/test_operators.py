@@ -24,7 +24,7 @@ from tiegraph.operators.memberships import explode_groups, groups_on_day, prepar
 from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
 from tiegraph.operators.quality import top_publishers
-from tiegraph.operators.rules import _rule_literal, apply_rules, split_labels
+from tiegraph.operators.rules import apply_rules, load_rules, split_labels
 
 D = dt.date
 
@@ -75,16 +75,20 @@ def test_explode_groups(spark):
     assert got == [(1, 1, "A", 2.0), (1, 2, "B", 2.0), (2, 1, "Solo", -1.0), (3, 1, None, 0.5)]
 
 
-def _rules(rows):
-    return _rule_literal([dict(zip(["match_label", "match_name", "date_from", "date_to", "new_label"], r))
-                          for r in rows], ["match_label", "match_name", "date_from", "date_to", "new_label"])
+def _rules(spark, rows):
+    """A source rule list from (match_label, match_name, date_from, date_to, new_label) rows."""
+    table = spark.createDataFrame(
+        [(i, "src", *r) for i, r in enumerate(rows, 1)],
+        "rule_seq int, role string, match_label string, match_name string, date_from date, date_to date, "
+        "new_label string")
+    return load_rules(table, "src")
 
 
 def test_rule_chain_order(spark):
     ev = spark.createDataFrame([("A", "raw", D(2000, 1, 1))], "label string, name string, day date")
 
     def run(rules):
-        return ev.select(apply_rules(F.col("label"), F.col("name"), F.col("day"), _rules(rules))).first()[0]
+        return ev.select(apply_rules(F.col("label"), F.col("name"), F.col("day"), _rules(spark, rules))).first()[0]
 
     assert run([("A", None, None, None, "B"), ("B", None, None, None, "C")]) == "C"
     assert run([("B", None, None, None, "C"), ("A", None, None, None, "B")]) == "B"
@@ -98,7 +102,7 @@ def test_rule_chain_order(spark):
 
 def test_rule_plan_stays_small(spark):
     ev = spark.createDataFrame([("A", "raw", D(2000, 1, 1))], "label string, name string, day date")
-    rules = _rules([(f"L{i}", None, None, None, f"L{i + 1}") for i in range(200)])
+    rules = _rules(spark, [(f"L{i}", None, None, None, f"L{i + 1}") for i in range(200)])
     out = ev.withColumn("label", apply_rules(F.col("label"), F.col("name"), F.col("day"), rules)).where(
         F.col("label") != "L0")
     text = io.StringIO()
