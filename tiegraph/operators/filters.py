@@ -75,7 +75,8 @@ def member_target_closure(df: DataFrame, allow: Sequence[str] = (), src: str = "
     size = pairs.count()
     rounds = 0
     while rounds < max_rounds:
-        members = pairs.where(F.col("_s").isNotNull()).select(F.col("_s").alias("_m")).unionByName(allowed).distinct()
+        sources = pairs.where(F.col("_s").isNotNull()).select(F.col("_s").alias("_m"))
+        members = sources.unionByName(allowed).distinct()
         kept = pairs.join(members, pairs["_t"] == members["_m"], "left_semi").checkpoint()
         new_size = kept.count()
         if new_size == size:

@@ -123,7 +123,8 @@ def active_groups(keys: DataFrame, memberships: DataFrame, name: str, day: str,
     d = F.col(day)
     hits = pairs.join(years, (pairs[name] == years["_actor"]) & (pairs["_year"] == years["_year"])
                       & (years["start_date"] <= d) & (years["end_date"] >= d), "inner")
-    lists = hits.groupBy(name, day).agg(F.array_sort(F.collect_list(F.struct("line_no", "affiliation"))).alias("_l"))
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "affiliation")))
+    lists = hits.groupBy(name, day).agg(ordered.alias("_l"))
     return lists.select(name, day, F.transform("_l", lambda s: s["affiliation"]).alias(out))
 
 
