@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiegraph.llm import bpe, simhash, token_files, toxicity, warc
+from tiegraph.llm import bpe, decontamination, licenses, pseudonyms, simhash, token_files, toxicity, warc
 from tiegraph.llm.vocabulary import load_vocabulary
 from tiegraph.session import fresh_path
 from tiegraph.sources.tables import read_table
@@ -19,6 +19,8 @@ from tiegraph.sources.tables import read_table
 TOXIC_FROM = 0.7
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 END_OF_TEXT = "<|endoftext|>"
+PSEUDONYM_KEY = "replace in production"
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 
 def vocabulary_path() -> str:
@@ -30,6 +32,12 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms, and how many were."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(documents, PSEUDONYM_KEY, count="n_replaced")
+
+
 def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document by the SimHash of its three-word shingles."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, max_bits=3)
@@ -82,3 +90,26 @@ def token_digests(tokens: DataFrame) -> DataFrame:
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License labels of every document, with the places of three common phrases."""
+    scanned = licenses.scan_licenses(read_table(spark, tables_dir, "documents"), LICENSE_PHRASES)
+    phrase_labels, starts = F.col("phrase_places.label"), F.col("phrase_places.start")
+    return scanned.select(
+        "doc_id", "n_words", F.size("phrase_places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        _label_list(phrase_labels).alias("base_labels"),
+        _label_list(F.concat(phrase_labels, F.col("statements.label"))).alias("labels"), "score")
+
+
+def _label_list(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, exact or slightly changed."""
+    documents, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    found = decontamination.with_benchmark_passages(documents.select("doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("passages").alias("found")).select(
+        "doc_id", F.col("found.item").alias("item_id"), "found.edits", "found.end")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_ROWS = 100_000    # labelled rows to learn from, about; more are thinned out by a hash of the text
-PRIOR_SHARE = 0.1          # weight of the Dirichlet prior as a share of the tokens counted
-CERTAINTY = 2.0            # standard errors taken off a token's log-odds
+PRIOR_SHARE = 0.1          # weight of the Dirichlet prior as a share of all counts
+CERTAINTY = 10.0           # log-likelihood gain a token needs to count as toxic at all
 DRIFT = 1.0                # taken off every token, so that ordinary text scores below zero
+RARE = 4                   # tokens in fewer training texts than this count as unseen
 FLOOR = -2.0               # score of rare and unseen tokens, and the lowest of all
 SEARCH_SPACE = 0.1         # share of a text's positions that count as separate chances of a high score
 # Letters are lower-cased, and every other ASCII character separates tokens.
@@ -77,7 +78,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                  max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from rows with a 0/1 label; rows with a null label are left out.
 
-    Uses about ``max_rows`` rows whatever the table's size, so the model stays small. Without
+    A token counts once per text, so one text that repeats a word proves little. Uses about
+    ``max_rows`` rows whatever the table's size, so the model stays small. Without
     rows of both labels every text scores the share of toxic rows (0 without any rows)."""
     rows = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("toxic"))
@@ -93,8 +95,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         prior = PRIOR_SHARE * (F.col("bad") + F.col("good"))
         bad, good = F.col("bad") + prior, F.col("good") + prior
         odds = F.log(bad / (bad_total + prior_total - bad)) - F.log(good / (good_total + prior_total - good))
-        score = odds - CERTAINTY * F.sqrt(1 / bad + 1 / good) - DRIFT
-        table = counts.select("token", "good", score.alias("score")).where(F.col("score") > FLOOR).toPandas()
+        # How much better two separate rates explain a token's counts than one shared rate.
+        seen, usual = F.col("bad") + F.col("good"), bad_total / (bad_total + good_total)
+        gain = sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (seen * rate))).otherwise(0)
+                   for c, rate in (("bad", usual), ("good", 1 - usual)))
+        score = F.when((odds < 0) | (gain > CERTAINTY), odds).otherwise(0) - DRIFT
+        table = counts.select("token", "good", score.alias("score")).where((seen >= RARE) & (F.col("score") > FLOOR)).toPandas()
         scores = dict(zip(map(bytes, table["token"]), table["score"]))
         decay = _decay(table["score"].to_numpy(), table["good"].to_numpy(), good_total)
     seen = rows.select("toxic", _evidence_udf(scores, decay)("text").alias("evidence")).toPandas()
@@ -106,7 +112,7 @@ def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for label, texts in batch.groupby("toxic")["text"]:
             counted = Counter()
             for text in texts:
-                counted.update(tokens_of(text))
+                counted.update(set(tokens_of(text)))
             yield pd.DataFrame({"token": list(counted), "toxic": label, "n": list(counted.values())})
 
 
