@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiegraph.llm import bpe, decontamination, licenses, pseudonyms, simhash, token_files, toxicity, warc
+from tiegraph.llm import bpe, decontamination, licenses, neighbours, pseudonyms, simhash, token_files, toxicity, \
+    warc
 from tiegraph.llm.vocabulary import load_vocabulary
 from tiegraph.session import fresh_path
 from tiegraph.sources.tables import read_table
@@ -44,6 +45,12 @@ def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding, by inner product."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def fit_on_labels(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model learned from the labelled documents outside the held-out fold."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
@@ -82,12 +89,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    return token_digests(bpe.encode_documents(read_table(spark, tables_dir, "documents"), vocabulary_path()))
+    documents = read_table(spark, tables_dir, "documents")
+    return token_digests(bpe.encode_documents(documents, vocabulary_path())).drop("token_ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
     decoded = bpe.decode_documents(tokens, vocabulary_path())
-    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    return decoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
