@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiegraph.llm import bpe, decontamination, licenses, neighbours, pseudonyms, simhash, token_files, toxicity, \
-    warc
+from tiegraph.llm import (bpe, decontamination, language_model, licenses, neighbours, pseudonyms, simhash,
+                          token_files, toxicity, warc)
 from tiegraph.llm.vocabulary import load_vocabulary
 from tiegraph.session import fresh_path
 from tiegraph.sources.tables import read_table
@@ -51,6 +51,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return language_model.score_texts(documents, documents.where(~held_out), vocabulary_path(), END_OF_TEXT).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def fit_on_labels(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model learned from the labelled documents outside the held-out fold."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
