@@ -55,6 +55,7 @@ def test_parse_date_lenient_and_strict(spark):
 def test_parse_score(spark):
     got = _values(_one_col(spark, ["-6.5", "10", "N/A", "--", None, " 3"]), parse_score("v"))
     assert got[:5] == [-6.5, 10.0, None, None, None]
+    assert _values(_one_col(spark, ["NaN", "Infinity", "5d", "1e1", "+.5"]), parse_score("v")) == [None, None, None, 10.0, 0.5]
 
 
 def test_period_number_half_open(spark):

@@ -41,8 +41,7 @@ def _memberships(spark, rows):
         "start_date string, end_date string, aliases string")
 
 
-@pytest.mark.parametrize("limit", [500_000, 0], ids=["broadcast", "distinct_pairs"])
-def test_groups_on_day_inclusive_bounds(spark, limit):
+def test_groups_on_day_inclusive_bounds(spark):
     members = prepare_memberships(_memberships(spark, [
         ("Person P", "G1", "beginning of time", "1999-12-31"),
         ("Person P", "G2", "1999-01-01", "2001-12-31"),
@@ -53,18 +52,17 @@ def test_groups_on_day_inclusive_bounds(spark, limit):
     ev = spark.createDataFrame([(1, "Person P", D(1999, 12, 31)), (2, "Person P", D(2000, 1, 1)),
                                 (3, "Person P", D(2001, 1, 1)), (4, "Nobody", D(2001, 1, 1)),
                                 (5, "Person P", D(1990, 1, 1))], "event_id int, name string, date date")
-    got = {r.event_id: r.groups for r in groups_on_day(ev, members, "name", broadcast_limit=limit).collect()}
+    got = {r.event_id: r.groups for r in groups_on_day(ev, members, "name").collect()}
     assert got == {1: ["G1", "G2"], 2: ["G2"], 3: ["G2", "G3"], 4: [], 5: []}
 
 
-@pytest.mark.parametrize("limit", [500_000, 0], ids=["broadcast", "distinct_pairs"])
-def test_more_than_twenty_memberships_and_dictionary_order(spark, limit):
+def test_more_than_twenty_memberships_and_dictionary_order(spark):
     rows = [("Person Q", f"G{k}", "2000-01-01", "2000-12-31") for k in range(25, 0, -1)]
     rows += [("Person Q", "X", "2000-01-01", "2000-12-31"), ("Person Q", "NATO", "2000-01-01", "2000-12-31"),
              ("Person Q", "X", "2000-01-01", "2000-12-31")]
     members = prepare_memberships(_memberships(spark, rows))
     ev = spark.createDataFrame([(1, "Person Q", D(2000, 6, 1))], "event_id int, name string, date date")
-    groups = groups_on_day(ev, members, "name", broadcast_limit=limit).first().groups
+    groups = groups_on_day(ev, members, "name").first().groups
     assert groups == [f"G{k}" for k in range(25, 0, -1)] + ["X", "NATO", "X"]
 
 
@@ -254,6 +252,26 @@ def test_sequence_number_is_dense_under_repartitioning(spark):
         assert got == want
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_sequence_number_of_many_wide_rows(spark, reuse):
+    kept = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(300_000).select(F.xxhash64("id").alias("key"), F.rand(3).alias("extra"), F.lit("x").alias("more"))
+        numbered = sequence_number(df, ["key"], "seq", partitions=7)
+        assert numbered.agg(F.countDistinct("seq"), F.min("seq"), F.max("seq")).first()[:] == (300_000, 1, 300_000)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", kept)
+
+
+def test_many_rules(spark):
+    rules = _rules(spark, [(f"L{i}", None, None, None, f"L{i + 1}") for i in range(10_500)])
+    ev = spark.createDataFrame([("L10000", "x", D(2000, 1, 1)), ("other", "x", D(2000, 1, 1))],
+                               "label string, name string, day date")
+    got = ev.select(apply_rules(F.col("label"), F.col("name"), F.col("day"), rules).alias("label")).collect()
+    assert [r.label for r in got] == ["L10500", "other"]
+
+
 def test_aliases_prefer_raw_name(spark):
     from tiegraph.operators.rules import apply_aliases
     ev = spark.createDataFrame([(1, "Old Spelling", "Person X"), (2, "Old Spelling", "Someone"),
@@ -298,16 +316,3 @@ def test_conflict_months_with_lead_in(spark):
     assert min(lead) == D(2000, 1, 1) and max(lead) == D(2000, 5, 1)
     early = {r.ym for r in conflict_country_months(cy, lead_years=1).collect()}
     assert D(1999, 3, 1) in early and D(1999, 2, 1) not in early
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_membership_paths_agree_on_tables(spark, small_dir, odd_dir, which):
-    from tiegraph.plans.inputs import Feed
-    feed = Feed(spark, small_dir if which == "small" else odd_dir)
-    ev = feed.events(attributed=False).select("event_id", "source_name", "target_name", "date")
-    members = prepare_memberships(feed.table("actor_memberships"))
-    for name in ("source_name", "target_name"):
-        wide = groups_on_day(ev, members, name).select("event_id", "groups")
-        pairs = groups_on_day(ev, members, name, broadcast_limit=0).select("event_id", "groups")
-        assert wide.where(F.size("groups") > 0).count() > 0
-        assert wide.exceptAll(pairs).count() == 0 and pairs.exceptAll(wide).count() == 0

@@ -12,7 +12,6 @@ from tests.feeds import feed_row, table_folder
 from tests.oracle import assert_same
 from tiegraph.plans import resolution, selection
 from tiegraph.plans.inputs import Feed
-from tiegraph.operators.memberships import groups_on_day
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +44,3 @@ def test_selection_queries_stay_whole(spark, skewed, query):
 
 def test_groups_stay_whole(spark, skewed):
     assert_same(resolution.active_group_lists(spark, skewed), skewed, resolution.ACTIVE_GROUP_LISTS_SQL)
-    feed = Feed(spark, skewed)
-    ev = feed.events(attributed=False)
-    wide = groups_on_day(ev, feed.memberships.memberships, "source_name").select("event_id", "groups")
-    pairs = groups_on_day(ev, feed.memberships.memberships, "source_name", broadcast_limit=0).select(
-        "event_id", "groups")
-    assert wide.exceptAll(pairs).count() == 0 and pairs.exceptAll(wide).count() == 0

@@ -21,8 +21,10 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_score(text: Column | str) -> Column:
-    """Intensity text ('-6.5') to a double; anything that is not a number gives null."""
-    return _col(text).try_cast("double")
+    """Intensity text ('-6.5') to a double; anything that is not a plain decimal number, such as
+    'NaN', 'Infinity' or '5d', gives null."""
+    number = F.when(_col(text).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), _col(text))
+    return number.try_cast("double")
 
 
 def quad_class(cameo: Column | str) -> Column:

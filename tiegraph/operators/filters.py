@@ -60,7 +60,7 @@ def keep_member_targets(df: DataFrame, allow: Sequence[str] = (), src: str = "al
 
 
 def member_target_closure(df: DataFrame, allow: Sequence[str] = (), src: str = "alt_src",
-                          tgt: str = "alt_tgt", max_rounds: int = 1000) -> tuple[DataFrame, int]:
+                          tgt: str = "alt_tgt") -> tuple[DataFrame, int]:
     """Repeat the member-target filter until nothing changes.
 
     Whether an event survives depends only on its (source, target) labels, so the
@@ -74,7 +74,7 @@ def member_target_closure(df: DataFrame, allow: Sequence[str] = (), src: str = "
     allowed = spark.createDataFrame([(a,) for a in allow], "_m string")
     size = pairs.count()
     rounds = 0
-    while rounds < max_rounds:
+    while True:          # every round but the last removes at least one pair
         sources = pairs.where(F.col("_s").isNotNull()).select(F.col("_s").alias("_m"))
         members = sources.unionByName(allowed).distinct()
         kept = pairs.join(members, pairs["_t"] == members["_m"], "left_semi").checkpoint()
@@ -83,8 +83,6 @@ def member_target_closure(df: DataFrame, allow: Sequence[str] = (), src: str = "
             break
         rounds += 1
         pairs, size = kept, new_size
-    else:
-        raise RuntimeError(f"member-target filter did not settle in {max_rounds} rounds")
     cond = pairs["_s"].eqNullSafe(df[src]) & (pairs["_t"] == df[tgt])
     return df.join(pairs, cond, "left_semi"), rounds
 

@@ -8,7 +8,6 @@ can be in several groups at once, listed in dictionary order with repeats kept.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,65 +35,16 @@ def prepare_memberships(actors: DataFrame, open_start: dt.date = OPEN_START,
         "affiliation", start.alias("start_date"), end.alias("end_date"))
 
 
-def membership_lists(memberships: DataFrame) -> DataFrame:
-    """One row per person: memberships as an array ordered by line number.
-
-    A person has a handful of memberships, so the array stays small; this is the
-    dimension side of the interval join.
-    """
-    entry = F.struct("line_no", "start_date", "end_date", "affiliation")
-    return memberships.groupBy("actor").agg(F.array_sort(F.collect_list(entry)).alias("spans"))
-
-
-# Largest number of membership rows broadcast to the events (a few tens of MB).
-BROADCAST_MEMBERSHIPS = 500_000
-
-
-def fits_broadcast(memberships: DataFrame, limit: int = BROADCAST_MEMBERSHIPS) -> bool:
-    """Whether the dictionary holds at most ``limit`` membership rows (a bounded count)."""
-    return memberships.limit(limit + 1).count() <= limit
-
-
-@dataclass(frozen=True)
-class MembershipIndex:
-    """Memberships prepared for the interval join; build it once and reuse it for both ends.
-
-    When the whole dictionary has at most ``broadcast_limit`` rows, ``lists`` holds one
-    ordered array per person, to be broadcast; every array is then bounded by that limit.
-    """
-
-    memberships: DataFrame
-    lists: DataFrame | None
-    broadcast: bool
-
-    @classmethod
-    def build(cls, memberships: DataFrame, broadcast_limit: int = BROADCAST_MEMBERSHIPS) -> "MembershipIndex":
-        if broadcast_limit and fits_broadcast(memberships, broadcast_limit):
-            return cls(memberships, membership_lists(memberships), True)
-        return cls(memberships, None, False)
-
-
-def groups_on_day(events: DataFrame, memberships: DataFrame | MembershipIndex, name: str, day: str = "date",
-                  out: str = "groups", broadcast_limit: int = BROADCAST_MEMBERSHIPS) -> DataFrame:
+def groups_on_day(events: DataFrame, memberships: DataFrame, name: str, day: str = "date",
+                  out: str = "groups") -> DataFrame:
     """Add ``out``: the groups the person named in ``name`` belonged to on ``day`` (may be empty).
 
-    A small dictionary (see ``MembershipIndex``) is broadcast as one array per person and each
-    event filters its person's array in place: no shuffle of the events. A large one is
-    joined on the distinct (name, day) pairs instead (see ``active_groups``) - a name that is
-    in a third of all events still gives one pair per day - and only pairs with an active
-    group are joined back to the events on (name, day).
+    The join runs on the distinct (name, day) pairs (see ``active_groups``) - a name that is in
+    a third of all events still gives one pair per day - and only pairs with an active group
+    are joined back to the events on (name, day).
     """
-    index = memberships if isinstance(memberships, MembershipIndex) else MembershipIndex.build(
-        memberships, broadcast_limit)
-    if index.broadcast:
-        look = F.broadcast(index.lists.select(F.col("actor").alias("_person"), F.col("spans").alias("_spans")))
-        joined = events.join(look, events[name] == look["_person"], "left")
-        d = F.col(day)
-        active = F.filter("_spans", lambda s: (s["start_date"] <= d) & (s["end_date"] >= d))
-        groups = F.coalesce(F.transform(active, lambda s: s["affiliation"]), F.array().cast("array<string>"))
-        return joined.withColumn(out, groups).drop("_person", "_spans")
     matched = active_groups(events.select(F.col(name).alias("_name"), F.col(day).alias("_day")),
-                            index.memberships, "_name", "_day", out)
+                            memberships, "_name", "_day", out)
     joined = events.join(matched, (events[name] == matched["_name"]) & (events[day] == matched["_day"]), "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop("_name", "_day")
 

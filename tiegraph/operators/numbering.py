@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiegraph.session import staged
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -16,8 +18,9 @@ def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "se
 
     Rows are range-partitioned on the order (a hot value of the leading column is split
     across partitions by the later ones), sorted within each partition, and numbered by
-    their position plus the row count of all earlier partitions. Only the per-partition
-    counts - one row per partition - are gathered and broadcast.
+    their position plus the row count of all earlier partitions. The partitioned rows are
+    written once and read for both steps, since a second run may cut the ranges elsewhere.
+    Only the per-partition counts - one row per partition - are gathered and broadcast.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -27,6 +30,7 @@ def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "se
         "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
         "_pos": F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1),
     })
+    ranged = staged(ranged, "numbered_ranges")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

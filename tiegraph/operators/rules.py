@@ -8,28 +8,21 @@ only on such a row, so every other row keeps its label after a hash-set test.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
 
 _RULE_FIELDS = ["match_label", "match_name", "date_from", "date_to"]
 
 
 def _rule_literal(rows: list, fields: list[str]) -> Column:
-    structs = []
-    for r in rows:
-        parts = []
-        for f in fields:
-            kind = "date" if f.startswith("date_") else "string"
-            parts.append(F.lit(r[f]).cast(kind).alias(f))
-        structs.append(F.struct(*parts))
-    if not structs:
-        schema = ", ".join(f"{f}: {'date' if f.startswith('date_') else 'string'}" for f in fields)
-        return F.array().cast(f"array<struct<{schema}>>")
-    return F.array(*structs)
+    """The rules as one constant; a struct literal for each would swell the plan."""
+    rules = [{f: None if r[f] is None else str(r[f]) for f in fields} for r in rows]
+    kinds = ", ".join(f"{f}: {'date' if f.startswith('date_') else 'string'}" for f in fields)
+    return F.from_json(F.lit(json.dumps(rules)), f"array<struct<{kinds}>>", {"dateFormat": "yyyy-MM-dd"})
 
 
 @dataclass(frozen=True)
@@ -56,10 +49,8 @@ class RuleList:
 
 
 def load_rules(rules: DataFrame, role: str, seq: str = "rule_seq", with_result: bool = True) -> RuleList:
-    """The rules of one role, ordered by ``seq`` (checked in size)."""
-    rows = rules.where(F.col("role") == role).orderBy(seq).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules for role {role!r}; merge them into an alias table")
+    """The rules of one role, ordered by ``seq``: a hand-kept list, read into the plan."""
+    rows = rules.where(F.col("role") == role).orderBy(seq).collect()
     return RuleList(
         _rule_literal(rows, _RULE_FIELDS + (["new_label"] if with_result else [])),
         tuple(sorted({r["match_label"] for r in rows if r["match_label"] is not None})),

@@ -15,7 +15,7 @@ from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import Feed
 from tiegraph.session import fresh_path, work_dir
 from tiegraph.sources.feed import read_coded_tsv, write_coded_tsv
-from tiegraph.sources.merge import merge_into, table_exists
+from tiegraph.sources.merge import merge_into
 from tiegraph.sources.tables import RAW_COLUMNS, write_new
 
 CODED_COLUMNS = ["event_id", "loaded_at", "event_date", "source_name", "target_name", "iso_src", "cow_src",
@@ -50,46 +50,44 @@ def quarantine_bad_events(spark: SparkSession, root: str, output: str | None = N
     return spark.read.parquet(f"{base}/quarantine")
 
 
-# Per-id state of the deliveries table.
+# Per-id state of the deliveries table: the current row, and every distinct row delivered
+# with the number of times it came.
 def delivery_state(raw: DataFrame) -> DataFrame:
-    """Per event id within a batch: the current row, delivery count, first load and code pairs."""
-    cur = F.struct(F.col("loaded_at").alias("_order"), *[F.col(c) for c in RAW_COLUMNS])
-    agg = raw.groupBy("event_id").agg(
-        F.max(cur).alias("_cur"), F.count(F.lit(1)).alias("n_deliveries"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.collect_set(F.struct("cameo_code", "intensity")).alias("code_pairs"))
-    return agg.select(*[F.col(f"_cur.{c}").alias(c) for c in RAW_COLUMNS], "first_loaded_at",
-                      "n_deliveries", "code_pairs")
-
-
-def combine_deliveries(state: DataFrame) -> DataFrame:
-    """Combine delivery states of one id from several batches."""
-    cur = F.struct(F.col("loaded_at").alias("_order"), *[F.col(c) for c in RAW_COLUMNS])
-    agg = state.groupBy("event_id").agg(
-        F.max(cur).alias("_cur"), F.sum("n_deliveries").alias("n_deliveries"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.array_distinct(F.flatten(F.collect_list("code_pairs"))).alias("code_pairs"))
-    return agg.select(*[F.col(f"_cur.{c}").alias(c) for c in RAW_COLUMNS], "first_loaded_at",
-                      "n_deliveries", "code_pairs")
+    """Per event id within a batch: the current row and the distinct rows with their counts."""
+    rows = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("times"))
+    row = F.struct(F.xxhash64(*RAW_COLUMNS).alias("row"), "times", "loaded_at", "cameo_code", "intensity")
+    return _combined(rows.select("*", F.array(row).alias("delivered")))
+
+
+def _combined(state: DataFrame) -> DataFrame:
+    """One state per event id. A row found in several states counts as often as in the one
+    that has it most, so merging a batch again changes nothing."""
+    newest = F.struct(F.col("loaded_at").alias("_order"), *[F.col(c) for c in RAW_COLUMNS])
+    merged = state.groupBy("event_id").agg(
+        F.max(newest).alias("_cur"), F.array_sort(F.flatten(F.collect_list("delivered"))).alias("_all"))
+    # Sorted by row and count: the last entry of each row holds its largest count.
+    last = F.filter("_all", lambda d, i: (i == F.size("_all") - 1) | (
+        F.get(F.col("_all"), i + 1)["row"] != d["row"]))
+    return merged.select(*[F.col(f"_cur.{c}").alias(c) for c in RAW_COLUMNS], last.alias("delivered"))
 
 
 def merge_deliveries(spark: SparkSession, batch: DataFrame, table: str, buckets: int = 16) -> None:
     """Upsert a batch of feed rows into the deliveries table by event id.
 
-    Only rows loaded after the newest load time already in the table are merged, so a rerun
-    of a batch, or an older batch, changes nothing.
+    Batches may come in any order and more than once, and one load may be split over several:
+    the table ends up the same as after one batch with all rows. Only exact repeats of a row
+    must come in one batch to be counted, as later they look like a rerun.
     """
-    if table_exists(spark, table):
-        newest = spark.read.parquet(table).agg(F.max("loaded_at")).first()[0]
-        if newest is not None:
-            batch = batch.where(F.col("loaded_at") > F.lit(newest))
-    merge_into(spark, delivery_state(batch), table, "event_id", combine_deliveries, buckets)
+    merge_into(spark, delivery_state(batch), table, "event_id", _combined, buckets)
 
 
 def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    delivered = F.col("delivered")
+    codes = F.array_distinct(F.transform(delivered, lambda d: F.struct(d["cameo_code"], d["intensity"])))
     return spark.read.parquet(table).select(
-        "event_id", "loaded_at", "first_loaded_at", "n_deliveries",
-        (F.size("code_pairs") > 1).alias("corrected"), "event_date", "source_name", "target_name",
+        "event_id", "loaded_at", F.array_min(delivered["loaded_at"]).alias("first_loaded_at"),
+        F.aggregate(delivered, F.lit(0).cast("long"), lambda n, d: n + d["times"]).alias("n_deliveries"),
+        (F.size(codes) > 1).alias("corrected"), "event_date", "source_name", "target_name",
         "cameo_code", "intensity")
 
 

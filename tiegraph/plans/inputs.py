@@ -11,7 +11,7 @@ from tiegraph.functions import parse_date, parse_score
 from tiegraph.operators.coding import Dictionaries, with_agent, with_country
 from tiegraph.operators.deliveries import current_deliveries
 from tiegraph.operators.labels import with_labels
-from tiegraph.operators.memberships import MembershipIndex, prepare_memberships
+from tiegraph.operators.memberships import prepare_memberships
 from tiegraph.operators.rules import RuleList, load_rules
 from tiegraph.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 
@@ -43,9 +43,9 @@ class Feed:
         return read_raw_events(self.spark, self.root)
 
     @cached_property
-    def memberships(self) -> MembershipIndex:
+    def memberships(self) -> DataFrame:
         """Individuals' dated memberships, indexed for the interval join."""
-        return MembershipIndex.build(prepare_memberships(self.table("actor_memberships")))
+        return prepare_memberships(self.table("actor_memberships"))
 
     def rules(self, role: str) -> RuleList:
         """The ordered label rules of one end ('src' or 'tgt')."""

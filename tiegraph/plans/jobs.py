@@ -91,8 +91,9 @@ WAVES = replace(YEARLY, period="wave", steps=("exclude", "revert", "rules", "nam
 # The event-level network of domestic non-government actors, with the material test only.
 EVENTS = replace(YEARLY, scope="home_domestic", steps=("collapse", "revert", "named_both", "exclude", "rules"),
                  opposed_filter=False)
-# The monthly membership network between home-country actors.
-MONTHLY = replace(YEARLY, scope="domestic", period="month", steps=("exclude", "rules"))
+# The monthly membership network between home-country actors; those still unnamed after the
+# rules are no actor of their own and drop out.
+MONTHLY = replace(YEARLY, scope="domestic", period="month", steps=("exclude", "rules", "named"))
 
 
 def scoped_events(feed: Feed, config: NetworkConfig) -> DataFrame:
