@@ -138,7 +138,7 @@ def log_probabilities(p: Parameters, given: np.ndarray, wanted: np.ndarray) -> n
         state = _with_one(_attend(p, given[at:at + BLOCK])[0][real])
         group, member = target % CLASSES, target // CLASSES
         found = _log_share(state @ p["classes"].T, group)
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.uint8), kind="stable")      # small numbers sort in linear time
         edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
             rows = order[edges[c]:edges[c + 1]]

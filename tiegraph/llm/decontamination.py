@@ -43,10 +43,10 @@ def characters(text: str | None) -> np.ndarray:
 
 def gram_slots(codes: np.ndarray) -> np.ndarray:
     """A hash slot for the q-gram at each position, built by joining halves of 1, 2 and 4 characters."""
-    grams, factor = codes, MIX
+    grams, factor = codes, int(MIX)
     for width in (1, 2, 4):
-        grams = grams[:-width] * factor + grams[width:]
-        factor = factor * factor
+        grams = grams[:-width] * np.uint32(factor) + grams[width:]
+        factor = factor * factor % (1 << 32)
     return (grams * MIX) >> np.uint32(32 - SLOT_BITS)
 
 

@@ -23,7 +23,7 @@ PROBING_QUERIES = 200    # of these, how many measure the recall
 RECALL = 0.97
 LIST_SIZE = 1_000        # vectors per list aimed at, up to the largest number of lists
 MAX_LISTS = 4_096
-CELL = 8_192             # vectors compared in one task at a time
+CELL = 4_096             # vectors compared in one task at a time
 QUERY_BLOCK = 1 << 16
 COLUMNS = 16             # dimensions read between two tests
 CAUTION = 2.1            # standard errors by which an estimate must exceed the distance to beat
