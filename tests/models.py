@@ -96,7 +96,7 @@ def context(root):
         name, alt, ag, cw, country = jobs.ROLE_COLUMNS[role]
         out = []
         for e in ev:
-            spans = [g for s, t, g in members.get(e[name], []) if s is not None and t is not None
+            spans = [g for s, t, g in members.get(e[name], []) if None not in (s, t, g)
                      and s <= e["date"] <= t]
             for g in spans if spans else [e[alt]]:
                 lab, dropped = g, False

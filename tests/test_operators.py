@@ -70,7 +70,7 @@ def test_explode_groups(spark):
     ev = spark.createDataFrame([(1, "Lab", ["A", "B"], 2.0), (2, "Solo", [], -1.0), (3, "Gap", [None], 0.5)],
                                "event_id int, alt string, groups array<string>, gold double")
     got = sorted((r.event_id, r.seq, r.label, r.gold) for r in explode_groups(ev, "groups", "alt").collect())
-    assert got == [(1, 1, "A", 2.0), (1, 2, "B", 2.0), (2, 1, "Solo", -1.0), (3, 1, None, 0.5)]
+    assert got == [(1, 1, "A", 2.0), (1, 2, "B", 2.0), (2, 1, "Solo", -1.0), (3, 1, "Gap", 0.5)]
 
 
 def _rules(spark, rows):

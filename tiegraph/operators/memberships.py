@@ -83,10 +83,10 @@ def explode_groups(events: DataFrame, groups: str, label: str, out: str = "label
     """One row per group occurrence, the group replacing the label; no group keeps the label.
 
     The score and every other column are copied, not shared out. ``seq`` numbers an
-    event's rows from 1 in membership order. A membership without an affiliation is still
-    an occurrence, so its row carries a null label.
+    event's rows from 1 in membership order. A membership without an affiliation names no
+    group and gives no row.
     """
-    exploded = events.select("*", F.posexplode_outer(groups).alias("_pos", "_group"))
+    exploded = events.select("*", F.posexplode_outer(F.array_compact(groups)).alias("_pos", "_group"))
     return (exploded.withColumn(out, F.when(F.col("_pos").isNull(), F.col(label)).otherwise(F.col("_group")))
             .withColumn(seq, (F.coalesce(F.col("_pos"), F.lit(0)) + 1).cast("int"))
             .drop("_pos", "_group"))

@@ -159,21 +159,21 @@ def specific_actor_names(spark: SparkSession, root: str) -> DataFrame:
                       attributed_label("target_name", "target_country").alias("alt_tgt"))
 
 
-_MEMBERS = f"""m AS (SELECT actor, line_no, affiliation,
+MEMBERS_CTE = f"""m AS (SELECT actor, line_no, affiliation,
   CASE WHEN start_date = 'beginning of time' THEN DATE '1995-01-01'
        ELSE CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS start_date,
   CASE WHEN end_date = 'end of time' THEN DATE '2014-12-31'
        ELSE CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS end_date
   FROM actor_memberships WHERE actor_type = 'Individual')"""
 
-LOAD_MEMBERSHIPS_SQL = f"""
-WITH {_MEMBERS.replace("SELECT actor, line_no, affiliation,", "SELECT actor, line_no, affiliation, location,")}
+LOADMEMBERS_CTEHIPS_SQL = f"""
+WITH {MEMBERS_CTE.replace("SELECT actor, line_no, affiliation,", "SELECT actor, line_no, affiliation, location,")}
 SELECT actor, CAST(row_number() OVER (PARTITION BY actor ORDER BY line_no) AS INTEGER) AS num,
        line_no, location, affiliation, start_date, end_date FROM m
 """
 
 ACTIVE_GROUP_LISTS_SQL = f"""
-WITH {q.CURRENT}, {q.events_cte(attributed_labels=False)}, {_MEMBERS},
+WITH {q.CURRENT}, {q.events_cte(attributed_labels=False)}, {MEMBERS_CTE},
 ends AS (SELECT event_id, 'src' AS role, source_name AS name, date FROM ev
          UNION ALL SELECT event_id, 'tgt', target_name, date FROM ev)
 SELECT event_id, role, list(affiliation ORDER BY line_no) AS groups, CAST(count(*) AS INTEGER) AS n_groups
@@ -182,7 +182,7 @@ GROUP BY event_id, role
 """
 
 ENRICH_EVENTS_SQL = f"""
-WITH {q.CURRENT}, {q.events_cte()}, {_MEMBERS},
+WITH {q.CURRENT}, {q.events_cte()}, {MEMBERS_CTE},
 un AS (SELECT * FROM ev WHERE coalesce(alt_src = 'Unattributed', false) OR coalesce(alt_tgt = 'Unattributed', false)),
 nm AS (SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY source_name, target_name, date, cameo_code
        ORDER BY event_id) AS k FROM ev WHERE NOT (coalesce(alt_src = 'Unattributed', false)
@@ -198,9 +198,9 @@ FROM kept LEFT JOIN sg USING (event_id) LEFT JOIN tg USING (event_id)
 """
 
 EXPLODE_SOURCE_GROUPS_SQL = f"""
-WITH {q.CURRENT}, {q.events_cte()}, {_MEMBERS},
+WITH {q.CURRENT}, {q.events_cte()}, {MEMBERS_CTE},
 hit AS (SELECT event_id, affiliation, line_no FROM ev JOIN m ON m.actor = ev.source_name
-        AND m.start_date <= ev.date AND ev.date <= m.end_date)
+        AND m.start_date <= ev.date AND ev.date <= m.end_date WHERE affiliation IS NOT NULL)
 SELECT event_id, CAST(row_number() OVER (PARTITION BY event_id ORDER BY line_no) AS INTEGER) AS seq,
        affiliation AS label, goldstein FROM hit JOIN ev USING (event_id)
 UNION ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +97,13 @@ def actor_ids_by_first_appearance(spark: SparkSession, root: str) -> DataFrame:
     return actor_ids(ev)
 
 
-def cooperation_edges(ev: DataFrame, period: str) -> DataFrame:
-    """Mean score per ordered named pair and period after dedupe, cooperative ties only."""
+def cooperation_edges(ev: DataFrame, period: str, within: Sequence[str] = ()) -> DataFrame:
+    """Mean score per ordered named pair and period after dedupe, cooperative ties only;
+    separately for every value of the ``within`` columns, such as a case or a country."""
     ev = drop_self_loops(named(ev))
-    ev = keep_first(ev, REPORT_KEYS)
-    return keep_by_sign(mean_by(ev, ["alt_src", "alt_tgt", period], "goldstein", "mean_gold"), "mean_gold", 1)
+    ev = keep_first(ev, [*within, *REPORT_KEYS])
+    means = mean_by(ev, [*within, "alt_src", "alt_tgt", period], "goldstein", "mean_gold")
+    return keep_by_sign(means, "mean_gold", 1)
 
 
 def yearly_cooperation_edges(spark: SparkSession, root: str) -> DataFrame:
