@@ -92,13 +92,13 @@ def context(root):
     rules = sorted(rows(root, "label_rules"), key=lambda r: r["rule_seq"])
     exclusions = rows(root, "actor_exclusions")
 
-    def resolve(ev, role, steps):
+    def resolve(ev, role, steps, grouped=True):
         name, alt, ag, cw, country = jobs.ROLE_COLUMNS[role]
         out = []
         for e in ev:
             spans = [g for s, t, g in members.get(e[name], []) if None not in (s, t, g)
                      and s <= e["date"] <= t]
-            for g in spans if spans else [e[alt]]:
+            for g in spans if spans and grouped else [e[alt]]:
                 lab, dropped = g, False
                 for step in steps:
                     if step == "revert" and lab in GENERIC:
@@ -121,6 +121,8 @@ def context(root):
                 if dropped:
                     continue
                 for part in (lab.split("; ") if lab is not None else [None]):
+                    if "split" in steps and part in (None, "Unattributed"):
+                        continue
                     out.append(dict(e, **{f"label_{role}": part}))
         return out
 

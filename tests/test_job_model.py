@@ -16,6 +16,7 @@ import pytest
 
 from tests.models import HOME, HOME_COW, coded_events, context
 from tiegraph.plans import jobs
+from tiegraph.plans.cases import CASES
 
 
 def period_of(config, day):
@@ -30,8 +31,8 @@ def selected_sources(root, config):
     events = []
     for ev in coded_events(current, agent, cow):
         domestic = ev["cow_src"] == HOME_COW and ev["agent_src"] != "GOV"
-        foreign = ev["cow_src"] != HOME_COW and ev["agent_src"] in config.foreign_agents
-        in_scope = domestic or (foreign and config.scope == "home")
+        foreign = ev["cow_src"] != HOME_COW and ev["agent_src"] in ("REB", "GOV", "OPP")
+        in_scope = domestic or (foreign and config.scope == CASES["home"])
         if ev["location_country"] == HOME and in_scope:
             ev["country_score"] = ev["goldstein"] if ev["cow_tgt"] == HOME_COW else None
             events.append(ev)
@@ -82,7 +83,7 @@ def period_model(root, config):
     for r in firsts:
         first_tgt[r["label_tgt"]] = min(first_tgt.get(r["label_tgt"], r["event_id"]), r["event_id"])
     order = sorted((0, f, a) for a, f in first_src.items()) + sorted(
-        (1, f, a) for a, f in first_tgt.items() if a not in first_src)
+        (1, 0, a) for a in first_tgt if a not in first_src)
     ids = {a: i for i, (_, _, a) in enumerate(order, 1)}
     groups = {}
     for r in firsts:
@@ -136,15 +137,23 @@ def months_between(a: dt.date, b: dt.date) -> int:
     return (b.year - a.year) * 12 + b.month - a.month
 
 
-def monthly_parts(root):
+def in_monthly_scope(ev, config):
+    if ev["cow_src"] != HOME_COW or ev["agent_src"] in ("BUS", "GOV"):
+        return False
+    if config is jobs.DATED:
+        return ev["cow_tgt"] in (512, 566) and ev["date"] > dt.date(2003, 3, 31)
+    return ev["cow_tgt"] == HOME_COW
+
+
+def monthly_parts(root, config=jobs.MONTHLY):
     """The monthly job's resolved sources and its edge events, as rows."""
     current, agent, cow, resolve = context(root)
-    events = [ev for ev in coded_events(current, agent, cow)
-              if ev["cow_src"] == HOME_COW and ev["cow_tgt"] == HOME_COW and ev["agent_src"] not in ("BUS", "GOV")]
+    events = [ev for ev in coded_events(current, agent, cow) if in_monthly_scope(ev, config)]
     for ev in events:
         ev["ym"] = ev["date"].replace(day=1)
-    steps = jobs.MONTHLY.steps
-    src = resolve(events, "src", steps)
+        if config.hostile_any_agent:
+            ev["gov_score"] = ev["goldstein"] if ev["cow_tgt"] == HOME_COW else None
+    src = resolve(events, "src", config.steps, config.source_groups)
     panel = {}
     for r in src:
         panel.setdefault(r["label_src"], {}).setdefault(r["ym"], []).append(r["gov_score"])
@@ -161,7 +170,7 @@ def monthly_parts(root):
                     members.add((label, month))
                 month = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     active = [r for r in src if r["label_src"] is not None and (r["label_src"], r["ym"]) in members]
-    tgt = resolve(active, "tgt", steps)
+    tgt = resolve(active, "tgt", config.target_steps or config.steps)
     kept = [r for r in tgt if r["label_tgt"] is not None and (r["label_tgt"], r["ym"]) in members
             and r["label_src"] != r["label_tgt"]]
     return src, kept
@@ -246,3 +255,20 @@ def test_monthly_job_matches_model(spark, mid_dir, odd_dir, which):
     edges = jobs.monthly_membership_network(spark, root, output=base)
     got = sorted((r.event_id, r.label_src, r.label_tgt, r.ym) for r in edges.collect())
     assert got == monthly_model(root)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_dated_job_matches_model(spark, mid_dir, odd_dir, which):
+    root = mid_dir if which == "mid" else odd_dir
+    got = sorted((r.event_id, r.alt_src, r.alt_tgt, r.ym) for r in jobs.dated_conflict_network(spark, root).collect())
+    _, kept = monthly_parts(root, jobs.DATED)
+    assert got == sorted({(r["event_id"], r["label_src"], r["label_tgt"], r["ym"]) for r in kept})
+
+
+def test_id_key_numbers_sources_first(spark, mid_dir):
+    nodes = {(r.label, r.srcnum) for r in jobs.yearly_network_nodes(spark, mid_dir).collect()}
+    key = jobs.yearly_network_id_key(spark, mid_dir).collect()
+    assert {(r.label, r.id) for r in key if r.is_source} == nodes
+    others = [r.label for r in sorted(key, key=lambda r: r.id) if not r.is_source]
+    assert others == sorted(others) and set(others) <= set(jobs.KEYED_TARGETS)
+    assert sorted(r.id for r in key) == list(range(1, len(key) + 1))

@@ -87,9 +87,9 @@ def test_job_reads_maintained_current_table(spark, small_dir, out_root):
 
 def test_job_reads_the_coded_stream_table(spark, small_dir, out_root):
     from tiegraph.plans.inputs import Feed
-    from tiegraph.streaming.feed_streams import RAW_FILE, code_stream
+    from tiegraph.streaming.feed_streams import code_stream
     table = f"{out_root}/coded_stream"
-    code_stream(spark, small_dir, Feed(spark, small_dir).dicts, table, pattern=RAW_FILE, buckets=4)
+    code_stream(spark, small_dir, Feed(spark, small_dir).dicts, table, pattern="raw_events.parquet", buckets=4)
     plain = jobs.period_network(spark, small_dir, jobs.YEARLY, output=f"{out_root}/plain_stream")
     reused = jobs.period_network(spark, small_dir, jobs.YEARLY, output=f"{out_root}/from_stream", current=table)
     assert plain.count() == reused.count() > 0

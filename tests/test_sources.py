@@ -35,6 +35,16 @@ def test_feed_tsv_keeps_fields_and_zeros(spark):
     assert r.loaded_at == dt.datetime(1999, 3, 5, 10, 0)
 
 
+def test_feed_tsv_by_position(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    with pytest.raises(FileNotFoundError):
+        read_feed_tsv(spark, folder)
+    with open(f"{folder}/a.tab", "w") as fh:
+        fh.write("id\ttext\tcode\tmore\n7\tsaid \\ \"so\t010\tx\n8\tNA\t\tx\n")
+    rows = read_feed_tsv(spark, folder, positions={"cameo_code": 2, "event_id": 0, "city": 1}).collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[1]) == [("010", 7, 'said \\ "so'), (None, 8, "NA")]
+
+
 def test_coded_export_reads_back_unchanged(spark, small_dir):
     from tiegraph.sources.tables import read_table
     raw = read_raw_events(spark, small_dir)

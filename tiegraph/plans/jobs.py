@@ -34,7 +34,8 @@ from tiegraph.operators.memberships import explode_groups, groups_on_day
 from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
 from tiegraph.operators.rules import apply_rules, excluded, split_labels
-from tiegraph.plans.inputs import HOME, HOME_COW, Feed
+from tiegraph.plans.cases import CASES
+from tiegraph.plans.inputs import HOME_COW, Feed
 from tiegraph.plans.resolution import GENERIC_LABELS
 from tiegraph.plans.selection import WAVE_BREAKS
 from tiegraph.session import fresh_path
@@ -48,27 +49,26 @@ ROLE_COLUMNS = {"src": ("source_name", "alt_src", "agent_src", "cow_src", "sourc
 class NetworkConfig:
     """How one conflict's network is built.
 
-    ``scope``: 'home' keeps events located in the home country by domestic non-government
-    sources or foreign sources with one of ``foreign_agents``; 'home_domestic' keeps only the
-    domestic non-government sources of those; 'domestic' keeps events whose two ends are both
-    home-country actors and whose source is not one of ``excluded_agents``.
+    ``scope`` is a SQL condition over coded events: places, countries, roles, dates and names
+    in any combination (see ``cases.CASES``).
     ``period``: 'year', 'wave' (numbered from ``breaks``) or 'month'. ``steps`` lists the
     resolution steps applied to each end after the groups on the day, in order: 'revert'
     (generic labels back to the raw name), 'collapse' (foreign governments), 'named' (drop
     rows unnamed at this end), 'named_both' (drop rows unnamed at either end, the other end
-    as far as it is resolved), 'exclude' (exclusion list) and 'rules' (ordered label rules).
+    as far as it is resolved), 'exclude' (exclusion list), 'rules' (ordered label rules) and
+    'split' (combined labels; last where not listed). ``target_steps`` replaces them for targets.
+    Without ``source_groups``, sources keep their own names instead of their groups'.
     ``hostile_any_agent`` scores hostile events toward the home country whatever the target's
     role; otherwise only toward its government.
     """
 
-    home: str = HOME
+    scope: str = CASES["home"]
     home_cow: int = HOME_COW
-    scope: str = "home"
-    foreign_agents: tuple[str, ...] = ("REB", "GOV", "OPP")
-    excluded_agents: tuple[str, ...] = ("BUS", "GOV")
     period: str = "year"
     breaks: tuple[dt.date, ...] = tuple(WAVE_BREAKS)
     steps: tuple[str, ...] = ("revert", "collapse", "named", "exclude", "rules")
+    target_steps: tuple[str, ...] | None = None
+    source_groups: bool = True
     generic_labels: tuple[str, ...] = GENERIC_LABELS
     material_threshold: float = 5.0
     material_filter: bool = True
@@ -89,30 +89,27 @@ YEARLY = NetworkConfig(steps=("revert", "collapse", "named_both", "exclude", "ru
 WAVES = replace(YEARLY, period="wave", steps=("exclude", "revert", "rules", "named"), material_filter=False,
                 opposed_filter=False, hostile_any_agent=True)
 # The event-level network of domestic non-government actors, with the material test only.
-EVENTS = replace(YEARLY, scope="home_domestic", steps=("collapse", "revert", "named_both", "exclude", "rules"),
-                 opposed_filter=False)
+EVENTS = replace(YEARLY, scope="location_country = 'Zarvona' AND cow_src = 512 AND agent_src <> 'GOV'",
+                 steps=("collapse", "revert", "named_both", "exclude", "rules"), opposed_filter=False)
 # The monthly membership network between home-country actors; those still unnamed after the
 # rules are no actor of their own and drop out.
-MONTHLY = replace(YEARLY, scope="domestic", period="month", steps=("exclude", "rules", "named"))
+MONTHLY = replace(YEARLY, scope=CASES["internal"], period="month", steps=("exclude", "rules", "named"))
+# The same for a conflict that starts on a set date: sources keep their own names, and hostility
+# toward anyone in the home country makes a member.
+DATED = replace(MONTHLY, scope=CASES["dated"], source_groups=False, steps=("exclude", "rules", "split", "named"),
+                target_steps=("rules", "split", "named"), hostile_any_agent=True)
+# Targets that get an id in the yearly id key even if they never act as a source.
+KEYED_TARGETS = ("Government", "Government of Halvenia", "Sacred Horizon Party")
+
+# What the jobs need of an event; intermediate tables hold nothing else.
+EVENT_COLUMNS = ["event_id", "date", "cameo_code", "goldstein", *ROLE_COLUMNS["src"], *ROLE_COLUMNS["tgt"]]
 
 
 def scoped_events(feed: Feed, config: NetworkConfig) -> DataFrame:
     """Current dated events of the conflict, with codes for both ends and the directed score."""
-    ev = feed.coded(feed.events())
-    home = config.home_cow
-    domestic = (F.col("cow_src") == home) & (F.col("agent_src") != "GOV")
-    if config.scope == "home":
-        foreign = (F.col("cow_src") != home) & F.col("agent_src").isin(list(config.foreign_agents))
-        ev = ev.where((F.col("location_country") == config.home) & (domestic | foreign))
-    elif config.scope == "home_domestic":
-        ev = ev.where((F.col("location_country") == config.home) & domestic)
-    elif config.scope == "domestic":
-        ev = ev.where((F.col("cow_src") == home) & (F.col("cow_tgt") == home)
-                      & ~F.col("agent_src").isin(list(config.excluded_agents)))
-    else:
-        raise ValueError(f"unknown scope {config.scope!r}")
-    return ev.withColumns({"gov_score": directed_score("cow_tgt", "agent_tgt", home),
-                           "country_score": directed_score("cow_tgt", None, home, agent=None),
+    ev = feed.coded(feed.events()).where(config.scope).select(EVENT_COLUMNS)
+    return ev.withColumns({"gov_score": directed_score("cow_tgt", "agent_tgt", config.home_cow),
+                           "country_score": directed_score("cow_tgt", None, config.home_cow, agent=None),
                            "ym": month_start("date")})
 
 
@@ -131,10 +128,14 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
     configured steps run in order, then combined labels split into one row per group."""
     name, alt, agent, cow, country = ROLE_COLUMNS[role]
     out = f"label_{role}"
-    ev = groups_on_day(ev, feed.memberships, name, out=f"_{role}_groups")
-    ev = explode_groups(ev, f"_{role}_groups", alt, out=out, seq=f"{role}_group_seq").drop(f"_{role}_groups")
+    if role == "tgt" or config.source_groups:
+        ev = groups_on_day(ev, feed.memberships, name, out=f"_{role}_groups")
+        ev = explode_groups(ev, f"_{role}_groups", alt, out=out, seq=f"{role}_group_seq").drop(f"_{role}_groups")
+    else:
+        ev = ev.withColumn(out, F.col(alt))
     label = F.col(out)
-    for step in config.steps:
+    steps = config.steps if role == "src" or config.target_steps is None else config.target_steps
+    for step in steps:
         if step == "revert":
             ev = ev.withColumn(out, F.when(label.isin(list(config.generic_labels)), F.col(name)).otherwise(label))
         elif step == "collapse":
@@ -150,9 +151,11 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
             ev = ev.where(~excluded(label, F.col(name), F.col("date"), feed.exclusions(role)))
         elif step == "rules":
             ev = ev.withColumn(out, apply_rules(label, F.col(name), F.col("date"), feed.rules(role)))
+        elif step == "split":
+            ev = split_labels(ev, out, part_no=f"{role}_part_no")
         else:
             raise ValueError(f"unknown resolution step {step!r}")
-    return split_labels(ev, out, part_no=f"{role}_part_no")
+    return ev if "split" in steps else split_labels(ev, out, part_no=f"{role}_part_no")
 
 
 def select_and_stage(resolved: DataFrame, config: NetworkConfig, path: str) -> DataFrame:
@@ -181,13 +184,35 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 def network_ids(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Dense ids: sources by first appearance (smallest event id, then label), then targets
-    that never act as a source (allow-listed ones), numbered after them the same way."""
+    that never act as a source (allow-listed ones), after them by label. So the targets never
+    change a source's id."""
     first_src = sources.groupBy(F.col("label_src").alias("actor")).agg(F.min("event_id").alias("first_event"))
     first_tgt = (targets.groupBy(F.col("label_tgt").alias("actor")).agg(F.min("event_id").alias("first_event"))
                  .join(first_src.select("actor"), "actor", "left_anti"))
-    both = (first_src.withColumn("_tier", F.lit(0))
-            .unionByName(first_tgt.withColumn("_tier", F.lit(1))))
-    return sequence_number(both, ["_tier", "first_event", "actor"], "id").select("actor", "id", "first_event")
+    both = (first_src.withColumns({"_tier": F.lit(0), "_order": F.col("first_event")})
+            .unionByName(first_tgt.withColumns({"_tier": F.lit(1), "_order": F.lit(0).cast("long")})))
+    return sequence_number(both, ["_tier", "_order", "actor"], "id").select(
+        "actor", "id", "first_event", (F.col("_tier") == 0).alias("is_source"))
+
+
+def network_sources(feed: Feed, config: NetworkConfig, base: str) -> DataFrame:
+    """The conflict's events with resolved and selected sources, staged under ``base``."""
+    ev = with_period(scoped_events(feed, config), config)
+    resolved = stage(resolve_end(feed, ev, "src", config), f"{base}/_resolved_sources")
+    return select_and_stage(resolved, config, f"{base}/_sources")
+
+
+def network_nodes(sources: DataFrame) -> DataFrame:
+    """Sources numbered by first appearance, with their first and last period."""
+    spans = sources.groupBy("label_src").agg(F.min("event_id").alias("first_event"), F.min("period").alias("start"),
+                                             F.max("period").alias("end"))
+    return sequence_number(spans, ["first_event", "label_src"], "srcnum").drop("first_event")
+
+
+def hostile_sources(sources: DataFrame, nodes: DataFrame, config: NetworkConfig) -> DataFrame:
+    """Events hostile toward the home government (or country), with their source's number."""
+    score = "country_score" if config.hostile_any_agent else "gov_score"
+    return sources.where(F.col(score) < 0).join(nodes.select("label_src", "srcnum"), "label_src")
 
 
 def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARLY,
@@ -197,9 +222,9 @@ def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARL
     current deliveries to read instead of the raw feed (see ``Feed``)."""
     feed = Feed(spark, root, current)
     base = output or fresh_path(spark, f"{config.period}_network")
-    ev = with_period(scoped_events(feed, config), config)
-    resolved = stage(resolve_end(feed, ev, "src", config), f"{base}/_resolved_sources")
-    sources = select_and_stage(resolved, config, f"{base}/_sources")
+    sources = network_sources(feed, config, base)
+    nodes = stage(network_nodes(sources), f"{base}/nodes")
+    write_new(hostile_sources(sources, nodes, config), f"{base}/hostile_events")
 
     targets = stage(resolve_end(feed, sources, "tgt", config), f"{base}/_resolved_targets")
     targets = keep_member_targets(targets, config.allow_targets, src="label_src", tgt="label_tgt")
@@ -213,17 +238,8 @@ def period_network(spark: SparkSession, root: str, config: NetworkConfig = YEARL
     src_ids = ids.select(F.col("actor").alias("label_src"), F.col("id").alias("srcnum"))
     tgt_ids = ids.select(F.col("actor").alias("label_tgt"), F.col("id").alias("tgtnum"))
 
-    hostile_score = "country_score" if config.hostile_any_agent else "gov_score"
-    hostile = sources.where(F.col(hostile_score) < 0).join(src_ids, "label_src")
-    write_new(hostile, f"{base}/hostile_events")
-    nodes = sources.join(src_ids, "label_src").groupBy("srcnum").agg(
-        F.min("period").alias("start"), F.max("period").alias("end"))
-    write_new(nodes, f"{base}/nodes")
-
-    pairs = targets.join(src_ids, "label_src").join(tgt_ids, "label_tgt")
-    edges = keep_by_sign(
-        pairs.groupBy("srcnum", "tgtnum", "label_src", "label_tgt", "period").agg(
-            F.avg("goldstein").alias("mean_gold"), F.count(F.lit(1)).alias("n_events")), "mean_gold", 1)
+    means = mean_by(targets, ["label_src", "label_tgt", "period"], "goldstein", "mean_gold")
+    edges = keep_by_sign(means, "mean_gold", 1).join(src_ids, "label_src").join(tgt_ids, "label_tgt")
     edges = edges.withColumn("dirdyad", F.concat_ws("-", "srcnum", "tgtnum"))
     write_new(edges, f"{base}/edges")
     return spark.read.parquet(f"{base}/edges").select(
@@ -244,12 +260,13 @@ def resolved_monthly_events(feed: Feed, config: NetworkConfig, base: str) -> tup
     """(members, edge events) of the monthly job.
 
     Members are the months in which a resolved source's current mean score toward the
-    government (carried for ``carry_months``) is negative. Edge events join two members of
+    government, or with ``hostile_any_agent`` the whole home country (carried for ``carry_months``) is negative. Edge events join two members of
     the event's month, with no dedupe.
     """
     ev = scoped_events(feed, config)
     sources = stage(resolve_end(feed, ev, "src", config), f"{base}/_sources")
-    panel = mean_by(sources, ["label_src", "ym"], "gov_score", "gov_gold")
+    score = "country_score" if config.hostile_any_agent else "gov_score"
+    panel = mean_by(sources, ["label_src", "ym"], score, "gov_gold")
     members = (carry_forward(panel, ["label_src"], "gov_gold", max_age=config.carry_months, cap=config.data_end)
                .where(F.col("gov_gold") < 0))
     members = stage(members, f"{base}/members")
@@ -269,6 +286,14 @@ def monthly_membership_network(spark: SparkSession, root: str, config: NetworkCo
     return edges
 
 
+def dated_conflict_network(spark: SparkSession, root: str) -> DataFrame:
+    """Events between actors hostile to the home country in that month, in a conflict that starts
+    on a set date; sources keep their own names, with aliases unified."""
+    edges = monthly_membership_network(spark, root, DATED)
+    return edges.select("event_id", F.col("label_src").alias("alt_src"), F.col("label_tgt").alias("alt_tgt"), "ym",
+                        "goldstein").distinct()
+
+
 def actor_event_network(spark: SparkSession, root: str, config: NetworkConfig = EVENTS,
                         output: str | None = None, current: str | None = None) -> DataFrame:
     """Event-level network: per-actor score summaries (written) and deduplicated edge events
@@ -329,20 +354,28 @@ def dynamic_network_density(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_network_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Nodes of the yearly network: id, resolved label, display name, first and last year."""
-    base = fresh_path(spark, "yearly_network")
-    period_network(spark, root, YEARLY, output=base)
-    ids = spark.read.parquet(f"{base}/ids").select(F.col("id").alias("srcnum"), F.col("actor").alias("label"),
-                                                   "abbrev")
-    return spark.read.parquet(f"{base}/nodes").join(ids, "srcnum").select(
-        "srcnum", "label", "abbrev", F.col("start").alias("first_year"), F.col("end").alias("last_year"))
+    feed = Feed(spark, root)
+    nodes = network_nodes(network_sources(feed, YEARLY, fresh_path(spark, "yearly_network")))
+    return attach_display_labels(nodes, feed.table("actor_labels"), label="label_src").select(
+        "srcnum", F.col("label_src").alias("label"), "abbrev", F.col("start").alias("first_year"),
+        F.col("end").alias("last_year"))
+
+
+def yearly_network_id_key(spark: SparkSession, root: str, allow: tuple[str, ...] = KEYED_TARGETS) -> DataFrame:
+    """Id key of the yearly network: all sources, then those of the allowed targets that occur but
+    never act as a source."""
+    feed = Feed(spark, root)
+    sources = network_sources(feed, YEARLY, fresh_path(spark, "yearly_network"))
+    targets = resolve_end(feed, sources, "tgt", YEARLY).where(F.col("label_tgt").isin(list(allow)))
+    return attach_display_labels(network_ids(sources, targets), feed.table("actor_labels"), label="actor").select(
+        F.col("actor").alias("label"), "id", "is_source", "abbrev")
 
 
 def yearly_hostile_events(spark: SparkSession, root: str) -> DataFrame:
     """The yearly network's outcome table: resolved-source rows hostile toward the government,
     taken after the source groups are expanded and before reports are deduplicated."""
-    base = fresh_path(spark, "yearly_network")
-    period_network(spark, root, YEARLY, output=base)
-    return spark.read.parquet(f"{base}/hostile_events").select(
+    sources = network_sources(Feed(spark, root), YEARLY, fresh_path(spark, "yearly_network"))
+    return hostile_sources(sources, network_nodes(sources), YEARLY).select(
         "event_id", "srcnum", "label_src", "date", "period", "cameo_code", "gov_score")
 
 

@@ -7,6 +7,8 @@ text under an explicit schema.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,20 +41,31 @@ _TSV_OPTIONS = {"sep": "\t", "quote": "", "escape": "", "nullValue": NULL_TEXT,
                 "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_feed_tsv(spark: SparkSession, root: str, glob: str = "*.tab") -> DataFrame:
-    """Read every feed file under ``root`` (recursively) with the all-text feed layout.
+# Field positions of the original feed files, counted from 0.
+ORIGINAL_POSITIONS = {"event_id": 0, "event_date": 1, "source_name": 2, "source_sectors": 3, "source_country": 4,
+                      "cameo_code": 6, "intensity": 7, "target_name": 8, "target_sectors": 9, "target_country": 10,
+                      "publisher": 13, "location_country": 17}
+
+
+def read_feed_tsv(spark: SparkSession, root: str, glob: str = "*.tab",
+                  positions: Mapping[str, int] | None = None) -> DataFrame:
+    """Read every feed file under ``root`` (recursively), all fields as text.
 
-    The header line is skipped; columns are taken by position, not by header names.
+    The header line is skipped; ``positions`` says at which position (from 0) each wanted column
+    stands, by default those of the feed table in order. A folder without feed files is an error.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_EVENTS_SCHEMA.fields])
+    positions = positions or {f.name: i for i, f in enumerate(RAW_EVENTS_SCHEMA.fields)}
+    text_schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max(positions.values()) + 1)])
     df = (spark.read.schema(text_schema)
-          .option("header", "true").option("sep", "\t").option("quote", "")
+          .option("header", "true").option("sep", "\t").option("quote", "").option("escape", "").option("lineSep", "\n")
           .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
           .option("mode", "PERMISSIVE").csv(root))
-    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name)
-             if not isinstance(f.dataType, T.StringType) else F.col(f.name)
-             for f in RAW_EVENTS_SCHEMA.fields]
-    return df.select(*typed)
+    if not df.inputFiles():
+        raise FileNotFoundError(f"no feed file {glob} under {root}")
+    types = {f.name: f.dataType for f in RAW_EVENTS_SCHEMA.fields}
+    return df.select(*[
+        (F.col(f"_{i}") if isinstance(types[name], T.StringType) else F.col(f"_{i}").try_cast(types[name])).alias(name)
+        for name, i in positions.items()])
 
 
 def write_coded_tsv(coded: DataFrame, path: str) -> None:
