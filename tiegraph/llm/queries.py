@@ -60,10 +60,14 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_on_labels(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
-    """The toxicity model learned from the labelled documents outside the held-out fold."""
+    """The toxicity model learned from the labelled documents outside the held-out fold.
+
+    The labels are thinned out to the size of a training set before they meet the texts, so they
+    are small enough to broadcast and no text is shuffled."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.fit_toxicity(labelled.where(fold(F.col("doc_id"), 3) != 1))
+    labels = labels.where((fold(F.col("doc_id"), 3) != 1) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    labels = toxicity.thin_out(labels, "doc_id", toxicity.TRAINING_ROWS)
+    return toxicity.fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiegraph.session import staged
+
 TRAINING_ROWS = 100_000    # labelled rows to learn from, about; more are thinned out by a hash of the text
 PRIOR_SHARE = 0.1          # weight of the Dirichlet prior as a share of all counts
 CERTAINTY = 10.0           # log-likelihood gain a token needs to count as toxic at all
@@ -83,10 +85,10 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     rows of both labels every text scores the share of toxic rows (0 without any rows)."""
     rows = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    share = max_rows / max(rows.count(), 1)
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1) if share < 1 else rows
-    counts = rows.mapInPandas(_count_tokens, "token binary, toxic int, n long").groupBy("token").agg(
-        F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"))
+    rows = thin_out(rows, "text", max_rows)
+    counts = staged(rows.mapInPandas(_count_tokens, "token binary, toxic int, n long").groupBy("token").agg(
+        F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")),
+        "token_counts")
     bad_total, good_total = (int(x or 0) for x in counts.agg(F.sum("bad"), F.sum("good")).first())
     scores: dict[bytes, float] = {}
     decay = 1.0
@@ -107,6 +109,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return ToxicityModel(scores, decay, *_logistic(seen["evidence"].to_numpy(), seen["toxic"].to_numpy()))
 
 
+def thin_out(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the rows, chosen by a hash of ``key``; all of them if there are fewer."""
+    share = max_rows / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+
+
 def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for label, texts in batch.groupby("toxic")["text"]:
