@@ -17,7 +17,6 @@ from tiegraph.llm.vocabulary import load_vocabulary
 from tiegraph.session import staged
 
 COMMON = 1e-6              # words with at least this share of all tokens, a million at most, are held by tasks
-LESSONS = (1_500, 0.01)    # texts the attention model learns from: a number, plus a share of all
 LESSON_TEXTS = 1_500       # texts for each task that trains
 RATES = (0.02, 0.01, 0.005)
 SLICE = 1 << 20            # characters scored at once
@@ -32,6 +31,7 @@ class LanguageModel:
     tokens: int             # words and text ends
     distinct: int
     texts: int
+    learned: int            # subwords and text ends that the attention model was trained to predict
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -58,9 +58,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 def fit_language_model(texts: DataFrame, counts: DataFrame, vocabulary: str, end_token: str) -> LanguageModel:
     """Learn from the column ``text``, whose word counts are ``counts``.
 
-    Word and subword frequencies come from all texts. The attention model is trained by several
-    tasks on texts of their own, whose number grows with the corpus; after each of three
-    rounds their parameters are averaged."""
+    Word and subword frequencies come from all texts, and the attention model is trained once on
+    every text. Its training is shared evenly among tasks, whose number grows with the corpus;
+    after each of three rounds, with a third of the texts each, their parameters are averaged."""
     encoder = load_vocabulary(vocabulary)
     end_id = encoder.encode_single_token(end_token)
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
@@ -81,20 +81,22 @@ def fit_language_model(texts: DataFrame, counts: DataFrame, vocabulary: str, end
     frequency[seen["id"]] = seen["n"]
     subwords = attention.Subwords.from_counts(frequency, end_id)
 
-    parts = 1 << 30
-    share = min(1.0, LESSONS[0] / max(number, 1) + LESSONS[1])
-    drawn = staged(texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(parts))).where(
-        F.col("draw") < int(share * parts)).select("text", "draw"), "lessons")
-    learners = int(share * number) // LESSON_TEXTS + 1
+    # Rounds take rows by their place, so that copies of a text are spread over all of them. Places
+    # are written down, as rows may come in another order when they are read again.
+    place = F.pmod(F.monotonically_increasing_id(), F.lit(len(RATES)))
+    placed = staged(texts.select("text", place.cast("int").alias("turn")), "lessons")
+    learners, learned_from = number // LESSON_TEXTS + 1, 0
     parameters = attention.new_parameters(subwords.share)
     for turn, rate in enumerate(RATES):
-        lessons = drawn.where(F.col("draw") % len(RATES) == turn).select("text").repartition(learners)
+        lessons = placed.where(F.col("turn") == turn).select("text").repartition(learners)
         learned = lessons.mapInPandas(_learn(parameters, subwords, vocabulary, end_id, rate), "packed binary, weight double")
         # Sums of about the square root of all results reach the driver.
         merged = _average(learned.repartition(isqrt(learners)).mapInPandas(_merge, "packed binary, weight double").toPandas())
         if merged is not None:
             parameters = _unpack(merged[0], parameters)
-    return LanguageModel(parameters, subwords, vocabulary, int(total or 0) + number, distinct + (number > 0), number)
+            learned_from += int(merged[1])
+    return LanguageModel(parameters, subwords, vocabulary, int(total or 0) + number, distinct + (number > 0), number,
+                         learned_from)
 
 
 def _learn(parameters, subwords, vocabulary, end_id, rate):
