@@ -69,6 +69,22 @@ def test_values_keep_their_format(spark):
             datetime.strptime(new, "%Y-%m-%d")
 
 
+def test_phone_numbers_of_every_form(spark):
+    groups = {
+        r"\+1 \(\d{3}\) \d{3}-\d{4}": ["+1 (017) 555-7713", "+1 (136) 555-7479", "+1 (999) 055-0000", "+1 (000) 000-0000"],
+        r"\+1\d{10}": ["+12125551234", "+10175557713"],
+        r"\+33 \d( \d\d){4}": ["+33 1 23 45 67 89", "+33 1 23 45 67 80"],
+        r"\+44\d{10}": ["+442079460123"],
+        r"\d{3}-\d{3}-\d{4}": [f"{i:03}-{i % 7}55-0000" for i in range(0, 1000, 9)],
+    }
+    flat = [v for values in groups.values() for v in values]
+    got, counts = changed(spark, [f"call {v}." for v in flat])
+    patterns = [pattern for pattern, values in groups.items() for _ in values]
+    assert set(counts) == {1} and len(set(got)) == len(flat)
+    for old, new, pattern in zip(flat, got, patterns):
+        assert re.fullmatch(f"call {pattern}\\.", new) and old not in new, (old, new)
+
+
 def test_equal_values_stay_linked_and_the_key_matters(spark):
     texts = ["card 4539578763621486 by 2001-02-03", "4539 5787 6362 1486 and 2001/02/03, 03.02.2001"]
     (first, second), _ = changed(spark, texts)

@@ -17,14 +17,19 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
 SECRET = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)(?: ?[=:] ?)[\"']?[^\s\"']{8,256}+"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}([-/])\d{2}\1\d{2}|\d{2}([./])\d{2}\2\d{4}"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
-ABROAD = r"\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,4}"
+PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+         r"|(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")
+ABROAD = r"\+[2-9]\d{0,2}(?:(?:[ .-]?\d{2,4}){2,4}|(?:[ .-]?\d){6,14})"
 SSN = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 PERSONAL = r"(?<![\p{L}\p{N}_])(?:" + "|".join([
     EMAIL, SECRET, IPV4, r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}",
     PHONE, ABROAD, SSN, CARD]) + r")(?![\p{L}\p{N}])"
 
+# First digits of area code and exchange: those in use, from 2 to 9, and all others.
+IN_USE = [f"{n:02}" for n in range(100) if n // 10 > 1 and n % 10 > 1]
+UNUSED = [f"{n:02}" for n in range(100) if n // 10 < 2 or n % 10 < 2]
+
 # Dates from 1800 to 2199: one full cycle of the calendar, 146,097 days = 189 x 773.
 FIRST_DAY = "1800-01-01"
 DAYS = (189, 773)
@@ -139,15 +144,19 @@ def _card(digits: Column, key: str) -> Column:
 
 
 def _phone(digits: Column, key: str) -> Column:
-    """Area code and exchange start with 2 to 9: 8 x 8 x 10^8 numbers. A leading 1 stays."""
+    """Numbers whose area code and exchange start with 2 to 9 stay such numbers, 64 x 10^8 of them.
+
+    The other 36 x 10^8 are not in use, but written in texts, and move among themselves. A leading 1 stays."""
     ten = F.right(digits, F.lit(10))
-    number = ((_digits(ten, 1, 1) - 2) * 8 + _digits(ten, 4, 1) - 2) * 100_000_000 + F.concat(
-        ten.substr(2, 2), ten.substr(5, 6)).try_cast("long")
-    new = permuted(number, F.lit(80_000), F.lit(80_000), key, "phone")
-    lead, rest = (new - new % 100_000_000) / 100_000_000, _padded(new % 100_000_000, 8)
-    lead = lead.cast("int")
-    first, fourth = ((lead - lead % 8) / 8 + 2).cast("int").cast("string"), (lead % 8 + 2).cast("string")
-    return F.concat(F.when(F.length(digits) > 10, "1").otherwise(""), first, rest.substr(1, 2), fourth, rest.substr(3, 6))
+    lead = F.concat(ten.substr(1, 1), ten.substr(4, 1))
+    used = lead.rlike("^[2-9]{2}$")
+    leads = F.when(used, F.array(*map(F.lit, IN_USE))).otherwise(F.array(*map(F.lit, UNUSED)))
+    side = F.when(used, 80_000).otherwise(60_000)
+    number = (F.array_position(leads, lead) - 1) * 100_000_000 + F.concat(ten.substr(2, 2), ten.substr(5, 6)).try_cast("long")
+    # An array of one value, so that the permutation is written only once into the expression.
+    moved = F.array(_padded(permuted(number, side, side, key, "phone"), 10))
+    new = F.transform(moved, lambda n: F.concat_ws("", F.get(leads, n.substr(1, 2).cast("int")), n.substr(3, 8)))[0]
+    return F.concat(F.when(F.length(digits) > 10, "1").otherwise(""), F.regexp_replace(new, r"^(.)(.)(..)", "$1$3$2"))
 
 
 def _foreign_phone(value: Column, digits: Column, key: str) -> Column:
