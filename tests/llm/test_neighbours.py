@@ -47,6 +47,18 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert all(abs(exact[q][i] - score) < 1e-9 for q in exact for i, score in got[q])
 
 
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.standard_normal((3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 10_000
+    rows = [(i, v.astype(np.float32).tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    got = found(neighbours.nearest_vectors(table, table.where("vec_id % 50 = 0"), 10))
+    want = brute_force(rows, range(0, 3000, 50), 10)
+    assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want]) >= 9
+
+
 def test_copies_ties_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0, 2.0]) for i in range(1, 300)] + [(400 + i, [float(i), 1.0, 0.0]) for i in range(5)]

@@ -27,7 +27,9 @@ CELL = 4_096             # vectors compared in one task at a time
 QUERY_BLOCK = 1 << 16
 COLUMNS = 16             # dimensions read between two tests
 CAUTION = 2.1            # standard errors by which an estimate must exceed the distance to beat
-SPARE = 5                # candidates kept beyond the wanted ones, for rounding in the rotated space
+SPARE = 5                # candidates kept beyond the wanted ones, so that estimates have a wider limit
+ROUNDING = 1e-5          # largest error of a squared distance, as a share of both squared lengths
+PAIRS = 1 << 16          # inner products computed at once
 
 
 @dataclass(frozen=True)
@@ -163,13 +165,18 @@ def _probe(queries: DataFrame, index: Index, first: np.ndarray, spans: np.ndarra
 
 
 def _search_cell(queries: pd.DataFrame, cell: pd.DataFrame, index: Index, k: int) -> pd.DataFrame:
-    """The nearest ``k`` and a few spare candidates of every query among one cell's probed lists."""
+    """The nearest ``k`` and a few spare candidates of every query among one cell's probed lists.
+
+    Distances in the rotated space only rule candidates out, by more than their rounding error, which
+    grows with the longest vector. The others are ranked by the inner product in double precision."""
     if queries.empty or cell.empty:
         return pd.DataFrame({"leader": queries["id"][:0], "neighbour": cell["id"][:0], "score": []})
     cell = cell.sort_values("id", ignore_index=True)
     asked, given = np.stack(queries["vector"]), np.stack(cell["vector"])
     turned = (index.lifted(asked, query=True) @ index.rotation).astype(np.float32)
     stored = (index.lifted(given, query=False) @ index.rotation).astype(np.float32)
+    lengths = (asked ** 2).sum(axis=1) + index.longest ** 2
+    slack = (ROUNDING * lengths).astype(np.float32)
     listed = cell["list"].to_numpy()
     probed = np.zeros((len(queries), len(index.centroids)), bool)
     for row, lists in enumerate(queries["lists"]):
@@ -177,29 +184,37 @@ def _search_cell(queries: pd.DataFrame, cell: pd.DataFrame, index: Index, k: int
     pairs = []
     for start in range(0, len(queries), 256):
         rows = np.arange(start, min(start + 256, len(queries)))
-        best = (np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))
+        best = (np.empty(0, int), np.empty(0, int), np.empty(0))
         limit = np.full(len(rows), np.inf, np.float32)
         for one in np.unique(listed):
             asking = np.flatnonzero(probed[rows, one])
             members = np.flatnonzero(listed == one)
             if len(asking):
-                who, what, far = scan_list(turned[rows[asking]], stored[members], limit[asking], k + SPARE)
-                best = _closest(*(np.concatenate(x) for x in zip(best, (asking[who], members[what], far))), k + SPARE)
+                who, what = scan_list(turned[rows[asking]], stored[members], limit[asking], slack[rows[asking]], k + SPARE)
+                who, what = asking[who], members[what]
+                new = who, what, -_products(asked[rows], given, who, what)
+                best = _closest(*(np.concatenate(x) for x in zip(best, new)), k + SPARE)
                 full = np.flatnonzero(np.bincount(best[0], minlength=len(rows)) == k + SPARE)
                 ends = np.searchsorted(best[0], full, "right") - 1
-                limit[full] = best[2][ends]
-        pairs.append((rows[best[0]], best[1]))
-    who, what = (np.concatenate(x) for x in zip(*pairs))
+                limit[full] = lengths[rows[full]] + 2 * best[2][ends] + slack[rows[full]]
+        pairs.append((rows[best[0]], best[1], -best[2]))
+    who, what, score = (np.concatenate(x) for x in zip(*pairs))
     return pd.DataFrame({"leader": queries["id"].to_numpy()[who], "neighbour": cell["id"].to_numpy()[what],
-                         "score": np.einsum("ij,ij->i", asked[who], given[what])})
+                         "score": score})
+
+
+def _products(queries: np.ndarray, members: np.ndarray, who: np.ndarray, what: np.ndarray) -> np.ndarray:
+    """The inner product of every pair."""
+    return np.concatenate([np.empty(0)] + [np.einsum("ij,ij->i", queries[who[at:at + PAIRS]], members[what[at:at + PAIRS]])
+                                           for at in range(0, len(who), PAIRS)])
 
 
-def scan_list(queries: np.ndarray, members: np.ndarray, limit: np.ndarray, k: int) -> tuple:
-    """Pairs (query, member, squared distance) that may be among the ``k`` nearest.
+def scan_list(queries: np.ndarray, members: np.ndarray, limit: np.ndarray, slack: np.ndarray, k: int) -> tuple:
+    """Pairs (query, member) that may be among the ``k`` nearest.
 
-    ``limit`` holds the squared distance each query has to beat. After every block of columns,
-    a pair is dropped if its distance so far, scaled up to all columns, exceeds that by more
-    than the estimate's error allows."""
+    ``limit`` holds the squared distance each query has to beat, and ``slack`` the rounding error
+    of its distances. After every block of columns, a pair is dropped if its distance so far,
+    scaled up to all columns, exceeds the limit by more than the estimate's error allows."""
     width = queries.shape[1]
     q, x = queries[:, :COLUMNS], members[:, :COLUMNS]
     partial = np.maximum((q ** 2).sum(1)[:, None] + (x ** 2).sum(1) - 2 * q @ x.T, 0)
@@ -207,7 +222,7 @@ def scan_list(queries: np.ndarray, members: np.ndarray, limit: np.ndarray, k: in
         # The whole distances of those that start out nearest give a first bound.
         ahead = np.argpartition(partial, k, axis=1)[:, :k]
         whole = ((members[ahead] - queries[:, None]) ** 2).sum(axis=2).max(axis=1)
-        limit = np.minimum(limit, whole * np.float32(1 + 1e-5))
+        limit = np.minimum(limit, whole + slack)
     seen = min(COLUMNS, width)
     who, what = np.nonzero(partial <= _bound(limit, seen, width)[:, None])
     far = partial[who, what]
@@ -217,7 +232,7 @@ def scan_list(queries: np.ndarray, members: np.ndarray, limit: np.ndarray, k: in
         seen = block.stop
         near = far <= _bound(limit, seen, width)[who]
         who, what, far = who[near], what[near], far[near]
-    return who, what, far
+    return who, what
 
 
 def _bound(limit: np.ndarray, seen: int, width: int) -> np.ndarray:
@@ -227,7 +242,7 @@ def _bound(limit: np.ndarray, seen: int, width: int) -> np.ndarray:
 
 
 def _closest(who: np.ndarray, what: np.ndarray, far: np.ndarray, k: int) -> tuple:
-    """The ``k`` nearest pairs of each query, sorted by query and distance; ties to the earlier member."""
+    """The ``k`` pairs of each query with the smallest ``far``, sorted by both; ties to the earlier member."""
     order = np.lexsort((what, far, who))
     who, what, far = who[order], what[order], far[order]
     place = np.arange(len(who)) - np.searchsorted(who, who)
