@@ -85,6 +85,13 @@ def test_phone_numbers_of_every_form(spark):
         assert re.fullmatch(f"call {pattern}\\.", new) and old not in new, (old, new)
 
 
+def test_long_credentials_are_replaced_whole(spark):
+    # Made-up credentials, longer than any hash.
+    (new, other), counts = changed(spark, [f'token = "{"Ab3." * 250}" ends', f"secret={'x' * 300}"])
+    assert counts == [1, 1]
+    assert re.fullmatch(r'token = "[0-9a-f]{1000}" ends', new) and re.fullmatch(r"secret=[0-9a-f]{300}", other)
+
+
 def test_equal_values_stay_linked_and_the_key_matters(spark):
     texts = ["card 4539578763621486 by 2001-02-03", "4539 5787 6362 1486 and 2001/02/03, 03.02.2001"]
     (first, second), _ = changed(spark, texts)

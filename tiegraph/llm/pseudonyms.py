@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
-SECRET = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)(?: ?[=:] ?)[\"']?[^\s\"']{8,256}+"
+SECRET = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)(?: ?[=:] ?)[\"']?[^\s\"']{8,}+"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}([-/])\d{2}\1\d{2}|\d{2}([./])\d{2}\2\d{4}"
 PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
@@ -201,7 +201,7 @@ def _date(value: Column, key: str) -> Column:
 def _hashed(value: Column, key: str, size: int | Column) -> Column:
     size = F.lit(size) if isinstance(size, int) else size
     digest = F.sha2(F.concat_ws("|", F.lit(key), value).cast("binary"), 512)
-    return F.repeat(digest, F.lit(2)).substr(F.lit(1), size)
+    return F.repeat(digest, F.ceil(size / 128).cast("int")).substr(F.lit(1), size)
 
 
 def _email(value: Column, key: str) -> Column:
