@@ -67,6 +67,18 @@ LICENSES = [
     ("cc0", "cc0", r"cc0(?: 1 0)?"),
     ("public-domain", "public domain", r"public domain"),
 ]
+# Names without a version; their statements are a tenth less certain than those of the names above.
+UNVERSIONED = [
+    ("apache", "apache", r"apache(?: software)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gpl", "general public", r"general public license"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public license"),
+    ("bsd", "bsd", r"bsd(?: style)?"),
+    ("mpl", "mozilla", r"mozilla public license"),
+    ("mpl", "mpl", r"mpl"),
+    ("epl", "eclipse", r"eclipse public license"),
+    ("artistic", "artistic", r"artistic"),
+]
 # Creative Commons terms: the short form and the words of the full name.
 COMMONS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "attribution no ?deriv(?:ative)?s?",
            "by nc": "attribution non ?commercial", "by nc sa": "attribution non ?commercial share ?alike",
@@ -82,6 +94,16 @@ STATEMENTS = [
     (5, r"(?:{}) licen[cs]e"),
 ]
 OTHERS = [(4, "all-rights-reserved", "rights reserved", r"all rights reserved")]
+# Sentences of the license texts themselves.
+GRANT = "permission is hereby granted free of charge"
+TEXTS = [
+    (4, "apache-2", "apache license", r"apache license version 2(?: 0)?"),
+    (4, "mit", GRANT, rf"{GRANT}(?: to any person obtaining a copy)?"),
+    (4, "bsl-1", GRANT, rf"{GRANT} to any person or organization obtaining a copy"),
+    (4, "ofl-1.1", GRANT, rf"{GRANT} to any person obtaining a copy of the font software"),
+    (4, "bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
+    (4, "unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain"),
+]
 
 
 @dataclass(frozen=True)
@@ -98,7 +120,10 @@ def signature_rules() -> list[Rule]:
                for keyword, names in ((f"cc {short}", rf"cc {short}(?: \d \d)?"),
                                       ("creative commons", rf"creative commons {full}(?: \d \d)?"))]
     return [Rule(label, keyword, statement.format(names), priority) for label, keyword, names in LICENSES + commons
-            for priority, statement in STATEMENTS] + [Rule(label, keyword, p, n) for n, label, keyword, p in OTHERS]
+            for priority, statement in STATEMENTS] + [
+        Rule(label, keyword, p, n) for n, label, keyword, p in OTHERS + TEXTS] + [
+        Rule(label, keyword, statement.format(names), priority - 1) for label, keyword, names in UNVERSIONED
+        for priority, statement in STATEMENTS]
 
 
 def with_words(docs: DataFrame, text_col: str, out: str) -> DataFrame:
