@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiegraph.llm import (bpe, decontamination, language_model, licenses, neighbours, pseudonyms, simhash,
-                          token_files, toxicity, warc)
+from tiegraph.llm import (bpe, decontamination, infilling, language_model, licenses, neighbours, pseudonyms, set_join,
+                          simhash, token_files, toxicity, warc, whitening)
 from tiegraph.llm.vocabulary import load_vocabulary
 from tiegraph.session import fresh_path
 from tiegraph.sources.tables import read_table
@@ -133,3 +133,24 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.with_benchmark_passages(documents.select("doc_id", "text"), benchmark)
     return found.select("doc_id", F.explode("passages").alias("found")).select(
         "doc_id", F.col("found.item").alias("item_id"), "found.edits", "found.end")
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the example and of
+    the text restored from it."""
+    made = infilling.infilling_examples(read_table(spark, tables_dir, "documents"))
+    restored = infilling.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share at least 80 % of their five-word shingles."""
+    return set_join.similar_texts(read_table(spark, tables_dir, "documents"), words=5, percent=80).select(
+        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
