@@ -5,7 +5,7 @@ most k shingles. The space of all shingles is cut into parts and each part into
 holds few of the differences, and leaving the right cells out of that part leaves none. So each set
 signs every part without every choice of that many cells, and two similar sets share a signature.
 
-Sets that share one are compared in steps, so that a large group of copies costs little: first with two
+Sets that share one are compared in steps, so that a large group of copies costs little: first with a few
 members of each group, then, where a group is not yet linked throughout, each with each. Counts by
 region of the shingle space rule out most pairs; the others are compared shingle by shingle.
 """
@@ -30,6 +30,7 @@ BAND = 1.6                  # the largest set of a band is this many times the s
 MIN_SIGNED = 3              # shingles a signature should cover, so that few unlike sets share it
 SIGNATURES_AT_ONCE = 1 << 21
 CROWD = 16                  # signatures found this often among those are spread over many tasks
+CENTRES = 8                 # members of a group that all others are compared with first
 BLOCK = 4096                # sets of one group on each side of a comparison
 REGIONS = 64
 
@@ -247,32 +248,35 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    @F.pandas_udf("key long, size long, regions binary")
+    @F.pandas_udf("key long, size long, regions binary, odd array<long>")
     def described(texts: pd.Series) -> pd.DataFrame:
         codes, keys, rows = _WordCodes(), [], []
         for value in texts:
             hashes = shingle_set(value, words, codes)
-            counts = np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=REGIONS)
+            counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=256)
+            wide = counts.reshape(REGIONS, -1).sum(axis=1)
             keys.append(set_key(hashes))
-            rows.append((len(hashes), np.minimum(counts, 255).astype(np.uint8).tobytes()))
-        out = pd.DataFrame(rows, columns=["size", "regions"])
+            rows.append((len(hashes), np.minimum(wide, 255).astype(np.uint8).tobytes(), np.packbits(counts & 1).view(np.int64)))
+        out = pd.DataFrame(rows, columns=["size", "regions", "odd"])
         out.insert(0, "key", pd.array(keys, "Int64"))           # by itself, as nulls would turn it into floats
         return out
 
     sets = staged(source.select("id", described(F.col("text").cast("binary")).alias("set")).select("id", "set.*"),
                   "shingle_sets")
     distinct = staged(sets.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("id").alias("first_id"), F.first(F.struct("size", "regions")).alias("set")), "distinct_sets")
+        F.min("id").alias("first_id"), F.first(F.struct("size", "regions", "odd")).alias("set")), "distinct_sets")
     shingles = distinct.agg(F.sum("set.size")).first()[0] or 0
     groups = staged(groups_by_signature(source, "text", words, percent, shingles), "signature_groups")
 
-    ends = groups.groupBy("group").agg(F.array(F.min("key"), F.max("key")).alias("ends"))
-    stars = _ordered(groups.join(ends, "group").select(F.col("key").alias("a"), F.explode("ends").alias("b")))
-    links = staged(_confirmed(source, _plausible(stars, distinct, percent), words, percent), "set_links")
+    orders = [F.xxhash64("key", F.lit(i)) for i in range(CENTRES // 2)]
+    centres = groups.groupBy("group").agg(F.array(*[by("key", order) for order in orders for by in (F.min_by, F.max_by)])
+                                          .alias("centres"))
+    stars = _ordered(groups.join(centres, "group").select(F.col("key").alias("a"), F.explode("centres").alias("b")))
+    links = staged(_confirmed(source, distinct, _plausible(stars, distinct, percent), words, percent), "set_links")
     parts = connected_components(links, "a", "b")
-    rest = staged(_plausible(_unlinked(groups, parts), distinct, percent), "unlinked_sets")
+    rest = staged(_plausible(_unlinked(groups, distinct, parts, percent), distinct, percent), "unlinked_sets")
     if not rest.isEmpty():
-        links = links.unionByName(_confirmed(source, rest, words, percent))
+        links = links.unionByName(_confirmed(source, distinct, rest, words, percent))
         parts = connected_components(links, "a", "b")
 
     rooted = distinct.join(parts, F.col("key") == F.col("node"), "left").select(
@@ -288,19 +292,26 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _unlinked(groups: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of sets that share a signature and are in different components, compared in blocks."""
-    placed = groups.join(parts, F.col("key") == F.col("node"), "left").select(
-        "group", "key", F.coalesce("component", "key").alias("component"))
+def _unlinked(groups: DataFrame, distinct: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a signature and are in different components, compared in blocks.
+
+    Where two sets hold an odd and an even number of shingles in a region, they differ there, so pairs
+    with too many such regions are left out."""
+    known = distinct.join(parts, F.col("key") == F.col("node"), "left").select(
+        "key", F.coalesce("component", "key").alias("component"), "set.size", "set.odd")
+    placed = groups.join(known, "key")
     open_groups = placed.groupBy("group").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = staged(placed.join(open_groups.select("group", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")),
                               "group"), "open_groups")
     own, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = left.select("group", "key", "component", own.alias("row"), every.alias("col")).alias("r")
-    cols = left.select("group", "key", "component", every.alias("row"), own.alias("col")).alias("c")
+    columns = ["group", "key", "component", "size", *[F.col("odd")[i].alias(f"odd{i}") for i in range(4)]]
+    rows = left.select(*columns, own.alias("row"), every.alias("col")).alias("r")
+    cols = left.select(*columns, every.alias("row"), own.alias("col")).alias("c")
     met = [F.col(f"r.{c}") == F.col(f"c.{c}") for c in ("group", "row", "col")]
-    return rows.join(cols, [*met, F.col("r.component") < F.col("c.component")]).select(
+    apart = sum(F.bit_count(F.col(f"r.odd{i}").bitwiseXOR(F.col(f"c.odd{i}"))) for i in range(4))
+    near = apart * (100 + percent) <= (F.col("r.size") + F.col("c.size")) * (100 - percent)
+    return rows.join(cols, [*met, F.col("r.component") < F.col("c.component"), near]).select(
         F.least("r.key", "c.key").alias("a"), F.greatest("r.key", "c.key").alias("b")).distinct()
 
 
@@ -311,13 +322,16 @@ def _plausible(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame
     return pairs.where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
-def _confirmed(source: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(source: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose shingles, compared one by one, are similar enough."""
     @F.pandas_udf("key long, shingles binary")
     def listed(texts: pd.Series) -> pd.DataFrame:
-        codes = _WordCodes()
-        sets = [shingle_set(value, words, codes) for value in texts]
-        return pd.DataFrame({"key": pd.array([set_key(s) for s in sets], "Int64"), "shingles": [s.tobytes() for s in sets]})
+        codes, keys, shingles = _WordCodes(), [], []
+        for value in texts:
+            hashes = shingle_set(value, words, codes)
+            keys.append(set_key(hashes))
+            shingles.append(hashes.tobytes())
+        return pd.DataFrame({"key": pd.array(keys, "Int64"), "shingles": shingles})
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -329,9 +343,11 @@ def _confirmed(source: DataFrame, pairs: DataFrame, words: int, percent: int) ->
         return pd.Series(out, dtype=bool)
 
     pairs = staged(pairs, "set_pairs")
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared_sets")
-    sets = staged(source.select(listed(F.col("text").cast("binary")).alias("set")).select("set.*").join(wanted, "key")
-                  .dropDuplicates(["key"]), "compared_shingles")
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = staged(distinct.join(keys, "key").select("key", "first_id"), "compared_sets")
+    texts = source.join(wanted.select("first_id").distinct(), F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+    sets = staged(texts.select(listed(F.col("text").cast("binary")).alias("set")).select("set.*")
+                  .join(wanted, "key", "left_semi").dropDuplicates(["key"]), "compared_shingles")
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("key").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     return pairs.where(linked("shingles_a", "shingles_b")).select("a", "b")
