@@ -20,7 +20,8 @@ from tiegraph.operators.dedupe import keep_first, keep_first_attributed
 from tiegraph.operators.filters import (keep_member_targets, material_actors, member_target_closure,
                                         opposed_actors)
 from tiegraph.operators.graph import density_series, window_subgraph
-from tiegraph.operators.memberships import explode_groups, groups_on_day, prepare_memberships
+from tiegraph.operators.memberships import (explode_groups, group_periods, groups_on_day, periods_by_year,
+                                            prepare_memberships)
 from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
 from tiegraph.operators.quality import top_publishers
@@ -52,17 +53,30 @@ def test_groups_on_day_inclusive_bounds(spark):
     ev = spark.createDataFrame([(1, "Person P", D(1999, 12, 31)), (2, "Person P", D(2000, 1, 1)),
                                 (3, "Person P", D(2001, 1, 1)), (4, "Nobody", D(2001, 1, 1)),
                                 (5, "Person P", D(1990, 1, 1))], "event_id int, name string, date date")
-    got = {r.event_id: r.groups for r in groups_on_day(ev, members, "name").collect()}
+    got = {r.event_id: r.groups for r in groups_on_day(ev, periods_by_year(group_periods(members)), "name").collect()}
     assert got == {1: ["G1", "G2"], 2: ["G2"], 3: ["G2", "G3"], 4: [], 5: []}
 
 
+def test_group_periods_split_and_merge(spark):
+    members = prepare_memberships(_memberships(spark, [
+        ("Person R", "G1", "2000-01-01", "2000-06-30"), ("Person R", "G1", "2000-07-01", "2001-02-03"),
+        ("Person R", "G2", "2000-03-01", "2000-03-01"), ("Person R", "G3", "2005-01-01", "2004-01-01"),
+        ("Person R", "G4", "2001-02-05", "2001-02-05"), ("Person S", None, "2000-01-01", "2000-01-02")]))
+    got = sorted((r.actor, r.from_date, r.to_date, r.groups) for r in group_periods(members).collect())
+    assert got == [
+        ("Person R", D(2000, 1, 1), D(2000, 2, 29), ["G1"]), ("Person R", D(2000, 3, 1), D(2000, 3, 1), ["G1", "G2"]),
+        ("Person R", D(2000, 3, 2), D(2001, 2, 3), ["G1"]), ("Person R", D(2001, 2, 5), D(2001, 2, 5), ["G4"]),
+        ("Person S", D(2000, 1, 1), D(2000, 1, 2), [None])]
+    assert group_periods(members.limit(0)).count() == 0
+
+
 def test_more_than_twenty_memberships_and_dictionary_order(spark):
     rows = [("Person Q", f"G{k}", "2000-01-01", "2000-12-31") for k in range(25, 0, -1)]
     rows += [("Person Q", "X", "2000-01-01", "2000-12-31"), ("Person Q", "NATO", "2000-01-01", "2000-12-31"),
              ("Person Q", "X", "2000-01-01", "2000-12-31")]
     members = prepare_memberships(_memberships(spark, rows))
     ev = spark.createDataFrame([(1, "Person Q", D(2000, 6, 1))], "event_id int, name string, date date")
-    groups = groups_on_day(ev, members, "name").first().groups
+    groups = groups_on_day(ev, periods_by_year(group_periods(members)), "name").first().groups
     assert groups == [f"G{k}" for k in range(25, 0, -1)] + ["X", "NATO", "X"]
 
 

@@ -2,7 +2,8 @@
 
 An event names a person at each end; the person's groups on the event day are the
 memberships whose inclusive date range holds the day. Memberships overlap, so a person
-can be in several groups at once, listed in dictionary order with repeats kept.
+can be in several groups at once, listed in dictionary order with repeats kept. The memberships
+are turned into periods with a fixed list of groups once; events then look up their day's period.
 """
 
 from __future__ import annotations
@@ -35,47 +36,56 @@ def prepare_memberships(actors: DataFrame, open_start: dt.date = OPEN_START,
         "affiliation", start.alias("start_date"), end.alias("end_date"))
 
 
-def groups_on_day(events: DataFrame, memberships: DataFrame, name: str, day: str = "date",
-                  out: str = "groups") -> DataFrame:
-    """Add ``out``: the groups the person named in ``name`` belonged to on ``day`` (may be empty).
+def group_periods(memberships: DataFrame) -> DataFrame:
+    """Each person's memberships as periods in which the list of groups stays the same.
 
-    The join runs on the distinct (name, day) pairs (see ``active_groups``) - a name that is in
-    a third of all events still gives one pair per day - and only pairs with an active group
-    are joined back to the events on (name, day).
+    Returns ``actor``, ``from_date``, ``to_date`` (both included) and ``groups``, in line order with
+    repeats kept; days without a group are in no period. A sweep over the days on which a
+    membership starts or has just ended gives the stretches, and each membership is listed in those
+    it covers: joined by person and year, so that many memberships of one person in different years
+    never meet. Memberships with a null bound, or that end before they start, hold on no day.
     """
-    matched = active_groups(events.select(F.col(name).alias("_name"), F.col(day).alias("_day")),
-                            memberships, "_name", "_day", out)
-    joined = events.join(matched, (events[name] == matched["_name"]) & (events[day] == matched["_day"]), "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop("_name", "_day")
-
-
-def active_groups(keys: DataFrame, memberships: DataFrame, name: str, day: str,
+    held = memberships.where("start_date <= end_date")
+    edges = held.select("actor", F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("from_date")).distinct()
+    following = F.lead("from_date").over(Window.partitionBy("actor").orderBy("from_date"))
+    stretches = edges.withColumn("to_date", F.date_sub(following, 1)).where(F.col("to_date").isNotNull()).withColumn(
+        "_year", F.year("from_date"))
+    yearly = held.select("actor", "line_no", "affiliation", "start_date", "end_date",
+                         F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("_year"))
+    covered = stretches.join(yearly, ["actor", "_year"]).where("start_date <= from_date AND from_date <= end_date")
+    lists = covered.groupBy("actor", "from_date", "to_date").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "affiliation"))).alias("_held"))
+    lists = lists.select("actor", "from_date", "to_date", F.col("_held.affiliation").alias("groups"))
+    by_day = Window.partitionBy("actor").orderBy("from_date")
+    goes_on = (F.lag("to_date").over(by_day) == F.date_sub("from_date", 1)) & F.lag("groups").over(by_day).eqNullSafe(
+        F.col("groups"))
+    runs = lists.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("actor", "_run").agg(
+        F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"), F.first("groups").alias("groups")).drop("_run")
+
+
+def periods_by_year(periods: DataFrame) -> DataFrame:
+    """The periods of ``group_periods`` as events look them up: one row for every year a period touches."""
+    return periods.withColumn("year", F.explode(F.sequence(F.year("from_date"), F.year("to_date"))))
+
+
+def groups_on_day(events: DataFrame, periods: DataFrame, name: str, day: str = "date",
                   out: str = "groups") -> DataFrame:
-    """Distinct (name, day) keys with the non-empty list of groups active on that day.
+    """Add ``out``: the groups the person named in ``name`` belonged to on ``day`` (may be empty).
 
-    An interval join with an equality key: each membership is listed once for every year it
-    covers (only years the keys span), joined to the keys on (name, year) and tested on the
-    day. A person's memberships are never gathered into one row; only those active on one
-    day are, which is the result itself.
+    ``periods`` comes from ``periods_by_year``. A day lies in at most one period of a person, so the
+    join on name and year keeps the events as they are: one pass, without regrouping them. Spark
+    broadcasts the periods where their measured size allows it and splits names that are in very
+    many events otherwise.
     """
-    pairs = keys.where(F.col(name).isNotNull() & F.col(day).isNotNull()).distinct().withColumn(
-        "_year", F.year(day))
-    span = pairs.agg(F.min("_year"), F.max("_year")).first()
-    if span[0] is None:
-        return pairs.select(name, day, F.array().cast("array<string>").alias(out)).limit(0)
-    lo = F.greatest(F.year("start_date"), F.lit(span[0]))
-    hi = F.least(F.year("end_date"), F.lit(span[1]))
-    years = (memberships.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-             .select(F.col("actor").alias("_actor"), "line_no", "affiliation", "start_date", "end_date",
-                     lo.alias("_lo"), hi.alias("_hi"))
-             .where(F.col("_lo") <= F.col("_hi"))
-             .withColumn("_year", F.explode(F.sequence("_lo", "_hi"))))
-    d = F.col(day)
-    hits = pairs.join(years, (pairs[name] == years["_actor"]) & (pairs["_year"] == years["_year"])
-                      & (years["start_date"] <= d) & (years["end_date"] >= d), "inner")
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "affiliation")))
-    lists = hits.groupBy(name, day).agg(ordered.alias("_l"))
-    return lists.select(name, day, F.transform("_l", lambda s: s["affiliation"]).alias(out))
+    held = periods.select(F.col("actor").alias("_actor"), F.col("year").alias("_year"), F.col("from_date").alias("_from"),
+                          F.col("to_date").alias("_to"), F.col("groups").alias("_held"))
+    match = ((events[name] == F.col("_actor")) & (F.year(events[day]) == F.col("_year"))
+             & events[day].between(F.col("_from"), F.col("_to")))
+    found = events.join(held, match, "left")
+    return found.withColumn(out, F.coalesce("_held", F.array().cast("array<string>"))).drop(
+        "_actor", "_year", "_from", "_to", "_held")
 
 
 def explode_groups(events: DataFrame, groups: str, label: str, out: str = "label",

@@ -11,8 +11,9 @@ from tiegraph.functions import parse_date, parse_score
 from tiegraph.operators.coding import Dictionaries, with_agent, with_country
 from tiegraph.operators.deliveries import current_deliveries
 from tiegraph.operators.labels import with_labels
-from tiegraph.operators.memberships import prepare_memberships
+from tiegraph.operators.memberships import group_periods, periods_by_year, prepare_memberships
 from tiegraph.operators.rules import RuleList, load_rules
+from tiegraph.session import staged
 from tiegraph.sources.tables import RAW_EVENTS_SCHEMA, read_raw_events, read_table
 
 # The home country of the conflict studied by default, and its numeric code.
@@ -44,9 +45,14 @@ class Feed:
 
     @cached_property
     def memberships(self) -> DataFrame:
-        """Individuals' dated memberships, indexed for the interval join."""
+        """Individuals' dated memberships."""
         return prepare_memberships(self.table("actor_memberships"))
 
+    @cached_property
+    def group_periods(self) -> DataFrame:
+        """Every person's groups by period and year, worked out once for all lookups."""
+        return staged(periods_by_year(group_periods(self.memberships)), "group_periods")
+
     def rules(self, role: str) -> RuleList:
         """The ordered label rules of one end ('src' or 'tgt')."""
         if role not in self._rules:

@@ -129,7 +129,7 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
     name, alt, agent, cow, country = ROLE_COLUMNS[role]
     out = f"label_{role}"
     if role == "tgt" or config.source_groups:
-        ev = groups_on_day(ev, feed.memberships, name, out=f"_{role}_groups")
+        ev = groups_on_day(ev, feed.group_periods, name, out=f"_{role}_groups")
         ev = explode_groups(ev, f"_{role}_groups", alt, out=out, seq=f"{role}_group_seq").drop(f"_{role}_groups")
     else:
         ev = ev.withColumn(out, F.col(alt))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiegraph.operators.dedupe import keep_first_attributed
 from tiegraph.operators.labels import (attach_display_labels, collapse_foreign_governments as collapse,
                                        revert_generic_labels as revert)
-from tiegraph.operators.memberships import (explode_groups, groups_on_day,
+from tiegraph.operators.memberships import (explode_groups, group_periods, groups_on_day,
                                             prepare_memberships, wide_memberships)
 from tiegraph.operators.rules import apply_rules, excluded, split_labels
 from tiegraph.plans import sql_parts as q
@@ -31,6 +31,13 @@ def wide_membership_export(spark: SparkSession, root: str) -> DataFrame:
     return wide_memberships(load_memberships(spark, root))
 
 
+def membership_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's history of memberships, as periods in which the list of groups stays the same."""
+    named = load_memberships(spark, root).where(F.col("affiliation").isNotNull())
+    return group_periods(named).select("actor", "from_date", "to_date", "groups",
+                                       F.size("groups").cast("int").alias("n_groups"))
+
+
 def active_group_lists(spark: SparkSession, root: str) -> DataFrame:
     """Per event and role, the groups the named person belonged to on the event day."""
     feed = Feed(spark, root)
@@ -38,7 +45,7 @@ def active_group_lists(spark: SparkSession, root: str) -> DataFrame:
     ends = ev.select("event_id", "date", F.inline(F.array(
         F.struct(F.lit("src").alias("role"), F.col("source_name").alias("name")),
         F.struct(F.lit("tgt").alias("role"), F.col("target_name").alias("name")))))
-    found = groups_on_day(ends, feed.memberships, "name")
+    found = groups_on_day(ends, feed.group_periods, "name")
     return found.where(F.size("groups") > 0).select(
         "event_id", "role", "groups", F.size("groups").cast("int").alias("n_groups"))
 
@@ -47,8 +54,8 @@ def enriched_events(feed: Feed) -> DataFrame:
     """Current dated events with month, labels, duplicate reports removed and group lists."""
     ev = feed.events()
     ev = keep_first_attributed(ev, ["source_name", "target_name", "date", "cameo_code"])
-    ev = groups_on_day(ev, feed.memberships, "source_name", out="src_groups")
-    ev = groups_on_day(ev, feed.memberships, "target_name", out="tgt_groups")
+    ev = groups_on_day(ev, feed.group_periods, "source_name", out="src_groups")
+    ev = groups_on_day(ev, feed.group_periods, "target_name", out="tgt_groups")
     return ev.withColumn("ym", F.trunc("date", "month"))
 
 
@@ -71,7 +78,7 @@ def explode_source_groups(spark: SparkSession, root: str) -> DataFrame:
     """One row per group the source belonged to on the day; no group keeps the label."""
     feed = Feed(spark, root)
     ev = feed.events()
-    ev = groups_on_day(ev, feed.memberships, "source_name", out="src_groups")
+    ev = groups_on_day(ev, feed.group_periods, "source_name", out="src_groups")
     return explode_groups(ev, "src_groups", "alt_src").select("event_id", "seq", "label", "goldstein")
 
 
@@ -137,7 +144,7 @@ def resolve_sources(feed: Feed, ev: DataFrame | None = None, label: str = "label
     """Full source resolution: groups on the day replace the label, label rules rewrite it,
     exclusions drop rows, and combined labels split into one row per group."""
     ev = feed.events() if ev is None else ev
-    ev = groups_on_day(ev, feed.memberships, "source_name", out="src_groups")
+    ev = groups_on_day(ev, feed.group_periods, "source_name", out="src_groups")
     ev = explode_groups(ev, "src_groups", "alt_src", out=label, seq="group_seq")
     rules = feed.rules("src")
     ev = ev.withColumn(label, apply_rules(F.col(label), F.col("source_name"), F.col("date"), rules))
@@ -172,6 +179,17 @@ SELECT actor, CAST(row_number() OVER (PARTITION BY actor ORDER BY line_no) AS IN
        line_no, location, affiliation, start_date, end_date FROM m
 """
 
+# Every single day of a membership, then runs of days with the same list.
+MEMBERSHIP_PERIODS_SQL = f"""
+WITH {MEMBERS_CTE},
+days AS (SELECT actor, line_no, affiliation, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM m WHERE affiliation IS NOT NULL AND start_date <= end_date),
+lists AS (SELECT actor, day, list(affiliation ORDER BY line_no) AS groups FROM days GROUP BY actor, day),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY actor, groups ORDER BY day) AS INTEGER) AS run FROM lists)
+SELECT actor, min(day) AS from_date, max(day) AS to_date, groups, CAST(len(groups) AS INTEGER) AS n_groups
+FROM runs GROUP BY actor, groups, run
+"""
+
 ACTIVE_GROUP_LISTS_SQL = f"""
 WITH {q.CURRENT}, {q.events_cte(attributed_labels=False)}, {MEMBERS_CTE},
 ends AS (SELECT event_id, 'src' AS role, source_name AS name, date FROM ev
