@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiegraph.functions import month_index
+from tiegraph.operators import rules as rules_module
+from tiegraph.operators.aliases import resolve_aliases
 from tiegraph.operators.aggregates import exact_median, keep_by_sign, mean_by, score_summary
 from tiegraph.operators.dedupe import keep_first, keep_first_attributed
 from tiegraph.operators.filters import (keep_member_targets, material_actors, member_target_closure,
@@ -25,7 +27,7 @@ from tiegraph.operators.memberships import (explode_groups, group_periods, group
 from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
 from tiegraph.operators.quality import top_publishers
-from tiegraph.operators.rules import apply_rules, load_rules, split_labels
+from tiegraph.operators.rules import apply_rules, drop_excluded, load_rules, rewrite_labels, split_labels
 
 D = dt.date
 
@@ -286,8 +288,45 @@ def test_many_rules(spark):
     assert [r.label for r in got] == ["L10500", "other"]
 
 
+def test_long_rule_lists_give_the_same_labels(spark, monkeypatch):
+    """Rules joined as a table against the fold over the same rules."""
+    rng = random.Random(9)
+    labels, names = ["A", "B", "C", "D", None], ["p", "q", None]
+    days = [D(2000 + i, 6, 15) for i in range(4)]
+
+    def some(values):
+        return rng.choice([*values, None])
+
+    rules = [(some("ABCD"), some("pq"), some(days), some(days), rng.choice("ABCDE")) for _ in range(60)]
+    rules = [r for r in rules if r[0] or r[1] or rng.random() < 0.2]
+    rows = [(i, rng.choice(labels), rng.choice(names), some(days)) for i in range(300)]
+    ev = spark.createDataFrame(rows, "event_id int, label string, name string, date date")
+    got = []
+    for limit in (1000, 3):
+        monkeypatch.setattr(rules_module, "MAX_LISTED", limit)
+        listed = _rules(spark, rules)
+        assert (listed.array is None) == (limit == 3)
+        exclusions = _rules(spark, [r for r in rules if r[2] and r[3]])
+        got.append((sorted(map(repr, rewrite_labels(ev, listed, "label", "name").collect())),
+                    sorted(map(repr, drop_excluded(ev, exclusions, "label", "name").collect()))))
+    assert got[0] == got[1] and 0 < len(got[0][1]) < len(rows)
+
+
+def test_alias_chains_and_circles(spark):
+    chain = [("src", f"n{i}", f"n{i + 1}") for i in range(37)]
+    others = [("tgt", "n3", "end"), ("src", "a", "b"), ("src", "b", "a"), ("src", "into", "a"), ("src", "self", "self"),
+              ("src", "twin", "n30")]
+    table = spark.createDataFrame(chain + others, "role string, label string, new_label string")
+    got = {(r.role, r.label): (r.final_label, r.n_steps, r.circular) for r in resolve_aliases(table, ["role"]).collect()}
+    want = {("src", f"n{i}"): ("n37", 37 - i, False) for i in range(37)}
+    want |= {("tgt", "n3"): ("end", 1, False), ("src", "twin"): ("n37", 8, False)}
+    want |= {("src", label): (None, None, True) for label in ("a", "b", "into")}
+    assert got == want
+    assert resolve_aliases(table.limit(0)).count() == 0
+
+
 def test_aliases_prefer_raw_name(spark):
-    from tiegraph.operators.rules import apply_aliases
+    from tiegraph.operators.aliases import apply_aliases
     ev = spark.createDataFrame([(1, "Old Spelling", "Person X"), (2, "Old Spelling", "Someone"),
                                 (3, "Other", "Nobody")], "event_id int, label string, source_name string")
     aliases = spark.createDataFrame([("Old Spelling", "New Group"), ("Person X", "Faction Y")],

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiegraph.functions import parse_date, parse_score
+from tiegraph.operators.aliases import resolve_aliases
 from tiegraph.operators.coding import Dictionaries, with_agent, with_country
 from tiegraph.operators.deliveries import current_deliveries
 from tiegraph.operators.labels import with_labels
@@ -59,6 +60,14 @@ class Feed:
             self._rules[role] = load_rules(self.table("label_rules"), role)
         return self._rules[role]
 
+    @cached_property
+    def final_names(self) -> DataFrame:
+        """The undated label rules as aliases of both ends, each followed to its final label."""
+        plain = self.table("label_rules").where(
+            "match_label IS NOT NULL AND match_name IS NULL AND date_from IS NULL AND date_to IS NULL AND match_label <> new_label")
+        aliases = plain.groupBy("role", F.col("match_label").alias("label")).agg(F.min_by("new_label", "rule_seq").alias("new_label"))
+        return resolve_aliases(aliases, scope=["role"])
+
     def exclusions(self, role: str) -> RuleList:
         """The exclusion list of one end ('src' or 'tgt')."""
         if role not in self._exclusions:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tiegraph.functions import UNATTRIBUTED, month_index, month_start, period_number
 from tiegraph.operators.aggregates import directed_score, keep_by_sign, mean_by, score_summary, undirected_pair
+from tiegraph.operators.aliases import apply_aliases
 from tiegraph.operators.dedupe import keep_first
 from tiegraph.operators.filters import (keep_member_months, keep_member_targets, material_actors,
                                         opposed_actors)
@@ -33,7 +34,7 @@ from tiegraph.operators.labels import attach_display_labels
 from tiegraph.operators.memberships import explode_groups, groups_on_day
 from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
-from tiegraph.operators.rules import apply_rules, excluded, split_labels
+from tiegraph.operators.rules import drop_excluded, rewrite_labels, split_labels
 from tiegraph.plans.cases import CASES
 from tiegraph.plans.inputs import HOME_COW, Feed
 from tiegraph.plans.resolution import GENERIC_LABELS
@@ -55,7 +56,8 @@ class NetworkConfig:
     resolution steps applied to each end after the groups on the day, in order: 'revert'
     (generic labels back to the raw name), 'collapse' (foreign governments), 'named' (drop
     rows unnamed at this end), 'named_both' (drop rows unnamed at either end, the other end
-    as far as it is resolved), 'exclude' (exclusion list), 'rules' (ordered label rules) and
+    as far as it is resolved), 'exclude' (exclusion list), 'aliases' (undated label rules followed to
+    their final label in any order), 'rules' (ordered label rules) and
     'split' (combined labels; last where not listed). ``target_steps`` replaces them for targets.
     Without ``source_groups``, sources keep their own names instead of their groups'.
     ``hostile_any_agent`` scores hostile events toward the home country whatever the target's
@@ -84,6 +86,8 @@ class NetworkConfig:
 # The yearly network of the home conflict: generic labels and foreign governments first, then
 # unnamed actors dropped at both ends (targets before they could be named), exclusions, rules.
 YEARLY = NetworkConfig(steps=("revert", "collapse", "named_both", "exclude", "rules"))
+# The same with every alias followed to its end, before the rules that hold for a name or a time.
+UNIFIED = replace(YEARLY, steps=("revert", "collapse", "named_both", "exclude", "aliases", "rules"))
 # The network by custom periods: exclusions first, no collapse of foreign governments, no actor
 # tests, and hostile events scored toward the home country whatever the target's role.
 WAVES = replace(YEARLY, period="wave", steps=("exclude", "revert", "rules", "named"), material_filter=False,
@@ -148,9 +152,13 @@ def resolve_end(feed: Feed, ev: DataFrame, role: str, config: NetworkConfig) ->
             other = F.col("label_src") if role == "tgt" else F.col(ROLE_COLUMNS["tgt"][1])
             ev = ev.where(label.isNotNull() & (label != UNATTRIBUTED) & other.isNotNull() & (other != UNATTRIBUTED))
         elif step == "exclude":
-            ev = ev.where(~excluded(label, F.col(name), F.col("date"), feed.exclusions(role)))
+            ev = drop_excluded(ev, feed.exclusions(role), out, name)
         elif step == "rules":
-            ev = ev.withColumn(out, apply_rules(label, F.col(name), F.col("date"), feed.rules(role)))
+            ev = rewrite_labels(ev, feed.rules(role), out, name)
+        elif step == "aliases":
+            final = feed.final_names.where(~F.col("circular") & (F.col("role") == role))
+            ev = apply_aliases(ev, final.select(F.col("label").alias("alias"), F.col("final_label").alias("new_label")),
+                               out, name=None)
         elif step == "split":
             ev = split_labels(ev, out, part_no=f"{role}_part_no")
         else:
@@ -251,6 +259,11 @@ def yearly_group_network(spark: SparkSession, root: str) -> DataFrame:
     return period_network(spark, root, YEARLY)
 
 
+def unified_yearly_network(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly network with aliases followed to their final names, whatever the order of the rules."""
+    return period_network(spark, root, UNIFIED)
+
+
 def wave_group_network(spark: SparkSession, root: str) -> DataFrame:
     """The same network by custom periods (waves) numbered from configured start dates."""
     return period_network(spark, root, WAVES)

@@ -10,7 +10,7 @@ from tiegraph.operators.labels import (attach_display_labels, collapse_foreign_g
                                        revert_generic_labels as revert)
 from tiegraph.operators.memberships import (explode_groups, group_periods, groups_on_day,
                                             prepare_memberships, wide_memberships)
-from tiegraph.operators.rules import apply_rules, excluded, split_labels
+from tiegraph.operators.rules import drop_excluded, rewrite_labels, split_labels
 from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import HOME_COW, Feed
 from tiegraph.functions import attributed_label
@@ -83,9 +83,8 @@ def explode_source_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ruled(feed: Feed, role: str = "src") -> DataFrame:
-    ev = feed.events(attributed=False)
-    rules = feed.rules(role)
-    return ev.withColumn("label", apply_rules(F.col("alt_src"), F.col("source_name"), F.col("date"), rules))
+    ev = feed.events(attributed=False).withColumn("label", F.col("alt_src"))
+    return rewrite_labels(ev, feed.rules(role), "label", "source_name")
 
 
 def apply_label_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -93,6 +92,17 @@ def apply_label_rules(spark: SparkSession, root: str) -> DataFrame:
     return _ruled(Feed(spark, root)).select("event_id", "label")
 
 
+def resolve_alias_chains(spark: SparkSession, root: str) -> DataFrame:
+    """The final name of every actor alias, through chains of any length, and how many events carry
+    the alias; aliases that run in circles are marked."""
+    feed = Feed(spark, root)
+    ends = F.array(F.struct(F.lit("src").alias("role"), F.col("alt_src").alias("label")),
+                   F.struct(F.lit("tgt").alias("role"), F.col("alt_tgt").alias("label")))
+    uses = feed.events(attributed=False).select(F.inline(ends)).groupBy("role", "label").agg(F.count("*").alias("n_events"))
+    return feed.final_names.join(uses, ["role", "label"], "left").select(
+        "role", "label", "final_label", "n_steps", "circular", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"))
+
+
 def split_multi_labels(spark: SparkSession, root: str) -> DataFrame:
     """One row per group named in a combined label 'A; B', numbered from 1."""
     return split_labels(_ruled(Feed(spark, root))).select("event_id", "part_no", "label")
@@ -102,10 +112,8 @@ def exclude_listed_actors(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the events that no exclusion matches at its end, within its date range."""
     feed = Feed(spark, root)
     ev = feed.events(attributed=False)
-    src, tgt = feed.exclusions("src"), feed.exclusions("tgt")
-    hit = (excluded(F.col("alt_src"), F.col("source_name"), F.col("date"), src)
-           | excluded(F.col("alt_tgt"), F.col("target_name"), F.col("date"), tgt))
-    return ev.where(~hit).select("event_id")
+    ev = drop_excluded(ev, feed.exclusions("src"), "alt_src", "source_name")
+    return drop_excluded(ev, feed.exclusions("tgt"), "alt_tgt", "target_name").select("event_id")
 
 
 def collapse_foreign_governments(spark: SparkSession, root: str, home_cow: int = HOME_COW) -> DataFrame:
@@ -146,9 +154,8 @@ def resolve_sources(feed: Feed, ev: DataFrame | None = None, label: str = "label
     ev = feed.events() if ev is None else ev
     ev = groups_on_day(ev, feed.group_periods, "source_name", out="src_groups")
     ev = explode_groups(ev, "src_groups", "alt_src", out=label, seq="group_seq")
-    rules = feed.rules("src")
-    ev = ev.withColumn(label, apply_rules(F.col(label), F.col("source_name"), F.col("date"), rules))
-    ev = ev.where(~excluded(F.col(label), F.col("source_name"), F.col("date"), feed.exclusions("src")))
+    ev = rewrite_labels(ev, feed.rules("src"), label, "source_name")
+    ev = drop_excluded(ev, feed.exclusions("src"), label, "source_name")
     return split_labels(ev, label)
 
 
@@ -279,6 +286,22 @@ fold AS (
 SELECT event_id, label FROM fold WHERE i = (SELECT coalesce(max(i), 0) FROM rs)
 """
 
+RESOLVE_ALIAS_CHAINS_SQL = f"""
+WITH RECURSIVE {q.CURRENT}, {q.events_cte(attributed_labels=False)},
+al AS (SELECT role, match_label AS label, arg_min(new_label, rule_seq) AS nxt FROM label_rules
+       WHERE match_label IS NOT NULL AND match_name IS NULL AND date_from IS NULL AND date_to IS NULL
+       AND match_label <> new_label GROUP BY 1, 2),
+walk AS (SELECT role, label, nxt AS final_label, 1 AS n_steps FROM al
+         UNION ALL SELECT w.role, w.label, a.nxt, n_steps + 1 FROM walk w JOIN al a ON a.role = w.role AND a.label = w.final_label
+         WHERE n_steps <= (SELECT count(*) FROM al)),
+done AS (SELECT * FROM walk w WHERE NOT EXISTS (SELECT 1 FROM al a WHERE a.role = w.role AND a.label = w.final_label)),
+uses AS (SELECT role, label, count(*) AS n FROM (SELECT 'src' AS role, alt_src AS label FROM ev
+         UNION ALL SELECT 'tgt', alt_tgt FROM ev) GROUP BY 1, 2)
+SELECT al.role, al.label, d.final_label, CAST(d.n_steps AS INTEGER) AS n_steps, d.label IS NULL AS circular,
+       coalesce(u.n, 0) AS n_events
+FROM al LEFT JOIN done d ON d.role = al.role AND d.label = al.label LEFT JOIN uses u ON u.role = al.role AND u.label = al.label
+"""
+
 SPLIT_MULTI_LABELS_SQL = APPLY_LABEL_RULES_SQL.replace(
     "SELECT event_id, label FROM fold WHERE i = (SELECT coalesce(max(i), 0) FROM rs)",
     """, final AS (SELECT event_id, coalesce(string_split(label, '; '), [NULL]) AS parts FROM fold
