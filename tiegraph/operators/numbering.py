@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiegraph.session import staged
+from tiegraph.sources.merge import table_exists
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -38,3 +39,19 @@ def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "se
     numbered = ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return numbered.withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long")).drop(
         "_mid", "_part", "_pos", "_offset")
+
+
+def extend_numbers(spark: SparkSession, path: str, keys: DataFrame, key: str, order: Sequence[Column | str],
+                   batch: int, out: str = "id") -> None:
+    """Add the keys that the table at ``path`` lacks, with the next numbers in ``order`` (which must be
+    unique) and the batch that brought them.
+
+    Rows are only ever added: known keys keep their number, and a batch taken in again changes nothing.
+    A table that does not exist yet starts with number 1."""
+    highest = 0
+    if table_exists(spark, path):
+        known = spark.read.parquet(path)
+        keys = keys.join(known, key, "left_anti")
+        highest = known.agg(F.max(out)).first()[0] or 0
+    sequence_number(keys, order, "_next").select(
+        key, (F.col("_next") + highest).alias(out), F.lit(batch).alias("first_batch")).write.mode("append").parquet(path)

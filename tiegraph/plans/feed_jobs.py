@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiegraph.functions import month_start, parse_date
-from tiegraph.operators.coding import code_events, drop_uncoded, with_country
+from tiegraph.operators.coding import (code_events, country_lookup as country_codes, drop_uncoded,
+                                       sector_lookup as sector_codes, with_country)
 from tiegraph.operators.conflicts import conflict_country_months as country_months
 from tiegraph.operators.deliveries import failed_check
 from tiegraph.operators.labels import named
@@ -16,7 +17,7 @@ from tiegraph.plans.inputs import Feed
 from tiegraph.session import fresh_path, work_dir
 from tiegraph.sources.feed import read_coded_tsv, write_coded_tsv
 from tiegraph.sources.merge import merge_into
-from tiegraph.sources.tables import RAW_COLUMNS, write_new
+from tiegraph.sources.tables import RAW_COLUMNS, read_dictionary_tsv, write_new
 
 CODED_COLUMNS = ["event_id", "loaded_at", "event_date", "source_name", "target_name", "iso_src", "cow_src",
                  "agent_src", "iso_tgt", "cow_tgt", "agent_tgt", "cameo_code", "goldstein", "quad",
@@ -115,6 +116,17 @@ def sector_lookup(spark: SparkSession, root: str) -> DataFrame:
     return Feed(spark, root).dicts.sectors.select("phrase", "agent")
 
 
+def load_dictionaries(spark: SparkSession, country_file: str, sector_file: str) -> DataFrame:
+    """The country and sector dictionaries from their text files, one row per entry; of several lines
+    with the same entry the last one counts. A missing file is an error."""
+    countries = country_codes(read_dictionary_tsv(spark, country_file, ["country", "iso", "cow"]))
+    sectors = sector_codes(read_dictionary_tsv(spark, sector_file, ["phrase", "agent", "parent"]))
+    return countries.select(F.lit("country").alias("dictionary"), F.col("country").alias("entry"), F.col("iso").alias("code"),
+                            F.col("cow").try_cast("int").alias("cow")).unionByName(
+        sectors.select(F.lit("sector").alias("dictionary"), F.col("phrase").alias("entry"), F.col("agent").alias("code"),
+                       F.lit(None).cast("int").alias("cow")))
+
+
 def export_coded_events_tsv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Coded events as headerless tab-separated files by event year, verified on read-back.
 

@@ -14,7 +14,7 @@ from tiegraph.operators.rules import drop_excluded, rewrite_labels, split_labels
 from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import HOME_COW, Feed
 from tiegraph.functions import attributed_label
-from tiegraph.sources.tables import write_new
+from tiegraph.sources.tables import read_csv_table, write_csv_table, write_new
 from tiegraph.session import fresh_path
 
 # Labels too generic to be an actor: the home and a neighbouring country, and an office.
@@ -74,6 +74,17 @@ def enrich_events(spark: SparkSession, root: str, output: str | None = None) ->
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
+def reload_enriched_events(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The enriched events handed on as a CSV table for other tools, and loaded back from it.
+
+    An event end without groups is written as a missing value, as other tools expect."""
+    events = enrich_events(spark, root)
+    path = output or fresh_path(spark, "enriched_events_csv")
+    known = {c: F.array_compact(c) for c in ("src_groups", "tgt_groups")}
+    write_csv_table(events.withColumns({c: F.when(F.size(g) > 0, g) for c, g in known.items()}), path)
+    return read_csv_table(spark, path, events.schema)
+
+
 def explode_source_groups(spark: SparkSession, root: str) -> DataFrame:
     """One row per group the source belonged to on the day; no group keeps the label."""
     feed = Feed(spark, root)

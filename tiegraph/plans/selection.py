@@ -8,16 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiegraph.functions import period_number
+from tiegraph.functions import attributed_label, period_number
 from tiegraph.operators.aggregates import directed_score, keep_by_sign, mean_by, score_summary
 from tiegraph.operators.dedupe import keep_first
 from tiegraph.operators.filters import (keep_member_targets as member_targets, material_actors,
                                         member_target_closure, opposed_actors, scope_events)
 from tiegraph.operators.labels import drop_self_loops, named
-from tiegraph.operators.numbering import sequence_number
+from tiegraph.operators.numbering import extend_numbers, sequence_number
 from tiegraph.plans import sql_parts as q
 from tiegraph.plans.inputs import HOME, HOME_COW, Feed
-from tiegraph.session import work_dir
+from tiegraph.session import fresh_path, staged, work_dir
 
 # Start dates of the custom periods ("waves") of the second conflict studied.
 WAVE_BREAKS = [dt.date(2000, 9, 28), dt.date(2004, 11, 11), dt.date(2006, 1, 25), dt.date(2007, 6, 1)]
@@ -106,6 +106,19 @@ def cooperation_edges(ev: DataFrame, period: str, within: Sequence[str] = ()) ->
     return keep_by_sign(means, "mean_gold", 1)
 
 
+def growing_actor_ids(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Actor ids that last: deliveries are taken in year by year, known actors keep their id and new
+    ones get the next numbers. ``output`` may hold the ids of earlier runs."""
+    path = output or fresh_path(spark, "actor_ids")
+    rows = Feed(spark, root).raw.select(F.year("loaded_at").alias("batch"), "event_id",
+                                        attributed_label("source_name", "source_country").alias("alt_src"))
+    firsts = staged(named(rows, roles=("src",)).groupBy("batch", "alt_src").agg(F.min("event_id").alias("first_event")),
+                    "first_events")
+    for batch in sorted(r["batch"] for r in firsts.select("batch").distinct().collect()):
+        extend_numbers(spark, path, firsts.where(F.col("batch") == batch), "alt_src", ["first_event", "alt_src"], batch)
+    return spark.read.schema("alt_src string, id long, first_batch int").parquet(path)
+
+
 def yearly_cooperation_edges(spark: SparkSession, root: str) -> DataFrame:
     """Which actors cooperated with which, each year: positive mean score per ordered pair."""
     ev = Feed(spark, root).events().withColumn("year", F.year("date"))
@@ -149,6 +162,13 @@ def member_targets_closure(spark: SparkSession, root: str,
 _EV = q.events_cte()
 _EV_PLAIN = q.events_cte(attributed_labels=False)
 
+GROWING_ACTOR_IDS_SQL = f"""
+WITH l AS (SELECT {q.attributed('source_name', 'source_country')} AS alt_src, year(loaded_at) AS b, event_id FROM raw_events),
+f AS (SELECT alt_src, min(b) AS first_batch FROM l WHERE alt_src IS NOT NULL AND alt_src <> 'Unattributed' GROUP BY 1),
+e AS (SELECT f.alt_src, first_batch, min(event_id) AS first_event FROM f JOIN l ON l.alt_src = f.alt_src AND l.b = f.first_batch GROUP BY 1, 2)
+SELECT alt_src, row_number() OVER (ORDER BY first_batch, first_event, alt_src) AS id, CAST(first_batch AS INTEGER) AS first_batch FROM e
+"""
+
 YEARLY_COOPERATION_EDGES_SQL = f"""
 WITH {q.CURRENT}, {_EV},
 named AS (SELECT * FROM ev WHERE alt_src IS NOT NULL AND alt_tgt IS NOT NULL

@@ -47,27 +47,57 @@ ORIGINAL_POSITIONS = {"event_id": 0, "event_date": 1, "source_name": 2, "source_
                       "publisher": 13, "location_country": 17}
 
 
+def _feed_lines(spark: SparkSession, root: str, glob: str) -> tuple[DataFrame, int]:
+    """Every line below ``root`` as text columns _0, _1, ..., with ``_damaged``, the text of lines that
+    have more or fewer fields than the header, and ``_file``."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": glob, "lineSep": "\n"}
+    header = spark.read.options(**options).text(root).first()
+    if header is None:
+        raise FileNotFoundError(f"no feed file {glob} under {root}")
+    fields = header["value"].count("\t") + 1
+    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(fields)] + [
+        T.StructField("_damaged", T.StringType())])
+    lines = spark.read.schema(schema).options(
+        **options, header="true", sep="\t", quote="", escape="", mode="PERMISSIVE", columnPruning="false",
+        columnNameOfCorruptRecord="_damaged", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(root)
+    return lines.withColumn("_file", F.col("_metadata.file_path")), fields
+
+
 def read_feed_tsv(spark: SparkSession, root: str, glob: str = "*.tab",
                   positions: Mapping[str, int] | None = None) -> DataFrame:
     """Read every feed file under ``root`` (recursively), all fields as text.
 
     The header line is skipped; ``positions`` says at which position (from 0) each wanted column
-    stands, by default those of the feed table in order. A folder without feed files is an error.
+    stands, by default those of the feed table in order. Lines whose number of fields differs from
+    the header's are left out: ``damaged_lines`` lists them. A folder without feed files is an error.
     """
     positions = positions or {f.name: i for i, f in enumerate(RAW_EVENTS_SCHEMA.fields)}
-    text_schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max(positions.values()) + 1)])
-    df = (spark.read.schema(text_schema)
-          .option("header", "true").option("sep", "\t").option("quote", "").option("escape", "").option("lineSep", "\n")
-          .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-          .option("mode", "PERMISSIVE").csv(root))
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no feed file {glob} under {root}")
+    lines, _ = _feed_lines(spark, root, glob)
     types = {f.name: f.dataType for f in RAW_EVENTS_SCHEMA.fields}
-    return df.select(*[
+    return lines.where(F.col("_damaged").isNull()).select(*[
         (F.col(f"_{i}") if isinstance(types[name], T.StringType) else F.col(f"_{i}").try_cast(types[name])).alias(name)
         for name, i in positions.items()])
 
 
+def damaged_lines(spark: SparkSession, root: str, glob: str = "*.tab") -> DataFrame:
+    """The lines ``read_feed_tsv`` leaves out: ``file``, ``first_field``, ``n_fields``, ``reason``
+    ('short' or 'long') and the whole ``line``."""
+    lines, fields = _feed_lines(spark, root, glob)
+    n_fields = F.size(F.split("_damaged", "\t", -1))
+    return lines.where(F.col("_damaged").isNotNull()).select(
+        F.col("_file").alias("file"), F.col("_0").alias("first_field"), n_fields.alias("n_fields"),
+        F.when(n_fields < fields, "short").otherwise("long").alias("reason"), F.col("_damaged").alias("line"))
+
+
+def load_feed(spark: SparkSession, root: str, output: str, positions: Mapping[str, int] | None = None,
+              glob: str = "*.tab") -> DataFrame:
+    """Load all feed files into the table ``events`` under ``output`` and set damaged lines aside in
+    the table ``damaged``, which is returned as written."""
+    write_new(read_feed_tsv(spark, root, glob, positions), f"{output}/events")
+    write_new(damaged_lines(spark, root, glob), f"{output}/damaged")
+    return spark.read.parquet(f"{output}/damaged")
+
+
 def write_coded_tsv(coded: DataFrame, path: str) -> None:
     """Headerless, tab-separated, unquoted text partitioned by event year; nulls as NULL."""
     out = coded.select(*[F.col(f.name) for f in CODED_TSV_SCHEMA.fields],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,10 +59,20 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, null_text: str = "NA") -> DataFrame:
-    """A CSV table with a header under an explicit schema; ``null_text`` marks missing values."""
-    return (spark.read.schema(schema).option("header", "true").option("nullValue", null_text)
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+# Every field quoted, so that commas, quote marks, line breaks and outer spaces come back unchanged.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, null_text: str = "NA",
+                   list_sep: str = "; ") -> DataFrame:
+    """A CSV table with a header under an explicit schema; ``null_text`` marks missing values. Array
+    columns are split at every ``list_sep``, a missing value giving an empty list."""
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    lists = [f.name for f in schema.fields if isinstance(f.dataType, T.ArrayType)]
+    flat = T.StructType([T.StructField(f.name, T.StringType() if f.name in lists else f.dataType) for f in schema.fields])
+    table = spark.read.schema(flat).options(**_CSV_OPTIONS, nullValue=null_text, multiLine="true", mode="PERMISSIVE").csv(path)
+    parts = {c: F.coalesce(F.split(F.col(c), re.escape(list_sep), -1), F.array().cast("array<string>")) for c in lists}
+    return table.withColumns(parts) if parts else table
 
 
 def write_csv_table(df: DataFrame, path: str, list_sep: str = "; ", null_text: str = "NA") -> None:
@@ -68,7 +80,7 @@ def write_csv_table(df: DataFrame, path: str, list_sep: str = "; ", null_text: s
     and missing values written as ``null_text``. An existing path is an error."""
     cols = [F.array_join(F.col(f.name), list_sep).alias(f.name) if isinstance(f.dataType, T.ArrayType)
             else F.col(f.name) for f in df.schema.fields]
-    write_new(df.select(*cols), path, fmt="csv", header="true", nullValue=null_text, escape='"')
+    write_new(df.select(*cols), path, fmt="csv", nullValue=null_text, quoteAll="true", **_CSV_OPTIONS)
 
 
 def read_dictionary_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
