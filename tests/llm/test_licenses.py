@@ -58,7 +58,8 @@ def test_names_without_a_version_and_license_texts(spark):
     texts = {"Released under the BSD license.": "bsd", "It is under the GPL.": "gpl", "Under the Apache License": "apache",
              "Permission is hereby granted, free of charge, to any person": "mit", "Under the GPL version 3": "gpl-3",
              "Redistribution and use in source and binary forms, with": "bsd", "Under the new BSD license": "bsd-3-clause",
-             "Apache License, Version 2.0": "apache-2", "Licensed under the Apache License, Version 2.0": "apache-2"}
+             "Licensed under the GPLv2.": "gpl-2", "GPLv3 license": "gpl-3", "Released under the LGPLv2.1": "lgpl-2.1",
+             "Licensed under 0BSD": "0bsd", "Apache License, Version 2.0": "apache-2", "Licensed under the Apache License, Version 2.0": "apache-2"}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = sorted(licenses.scan_licenses(docs).collect())
     assert [[s.label for s in row.statements] for row in got] == [[label] for label in texts.values()]

@@ -9,6 +9,7 @@ under the mit license". Of equal detections, that of the earlier rule stays.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Label, required keyword and names of each license, as patterns over lower-case words.
-VERSION = r"(?: version| v)? ?"
+VERSION = r"(?: version| ?v)? ?"
 LICENSES = [
     ("mit", "mit", r"mit"),
     ("mit-0", "mit", r"mit no attribution|mit 0"),
@@ -31,6 +32,8 @@ LICENSES = [
     ("gpl", "general public", r"gnu general public(?: license)?"),
     ("lgpl-2.1", "lesser general", rf"gnu lesser general public license{VERSION}2 1"),
     ("lgpl-3", "lesser general", rf"gnu lesser general public license{VERSION}3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{VERSION}2 1"),
+    ("lgpl-3", "lgpl", rf"(?:gnu )?lgpl{VERSION}3(?: 0)?"),
     ("lgpl", "lgpl", rf"(?:gnu )?lgpl(?:{VERSION}[23](?: [01])?)?"),
     ("agpl-3", "affero", rf"gnu affero general public license(?:{VERSION}3(?: 0)?)?"),
     ("agpl-3", "agpl", rf"(?:gnu )?agpl(?:{VERSION}3(?: 0)?)?"),
@@ -38,7 +41,8 @@ LICENSES = [
     ("bsd-2-clause", "bsd", r"bsd 2 clause|2 clause bsd|simplified bsd"),
     ("bsd-3-clause", "bsd", r"bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd"),
     ("bsd-4-clause", "bsd", r"bsd 4 clause|4 clause bsd|original bsd"),
-    ("0bsd", "bsd", r"0bsd|zero clause bsd|bsd zero clause"),
+    ("0bsd", "bsd", r"zero clause bsd|bsd zero clause"),
+    ("0bsd", "0bsd", r"0bsd"),
     ("isc", "isc", r"isc"),
     ("mpl-1.1", "mozilla", rf"mozilla public license{VERSION}1 1"),
     ("mpl-2", "mozilla", rf"mozilla public license{VERSION}2(?: 0)?"),
@@ -106,6 +110,10 @@ TEXTS = [
 ]
 
 
+# Keywords that must be words of their own; the others may also begin a longer word, as in "gplv2".
+WHOLE_WORDS = {"mit", "isc"}
+
+
 @dataclass(frozen=True)
 class Rule:
     label: str
@@ -155,13 +163,21 @@ def places(words: Column, pattern: Column) -> Column:
         start.alias("start"), (start + size).alias("end")))
 
 
+def _gate(keyword: str) -> str:
+    """What a text's words must contain for a keyword's rules to be tried."""
+    return f" {keyword} " if keyword in WHOLE_WORDS else f" {keyword}"
+
+
 def detections(words: Column, rules: list[Rule]) -> Column:
     """The license statements that remain after suppression: label, priority, start and end word."""
-    known = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"),
-                               F.lit(order).alias("order")) for order, r in enumerate(rules)])
+    known: dict[str, list[Column]] = {}
+    for order, r in enumerate(rules):
+        known.setdefault(_gate(r.keyword), []).append(F.struct(
+            F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"),
+            F.lit(order).alias("order")))
+    by_keyword = F.array(*[F.struct(F.lit(gate).alias("gate"), F.array(*group).alias("rules")) for gate, group in known.items()])
     found = F.flatten(F.transform(
-        F.filter(known, lambda rule: words.contains(rule["keyword"])),
+        F.flatten(F.filter(by_keyword, lambda group: words.contains(group["gate"]))["rules"]),
         lambda rule: F.transform(places(words, rule["pattern"]), lambda at: F.struct(
             at["start"].alias("start"), (-at["end"]).alias("back"), (-rule["priority"]).alias("rank"),
             rule["order"].alias("order"), rule["label"].alias("label")))))
@@ -202,8 +218,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, text_c
     words = F.col("words")
     listed = [_phrase_places(words, phrase, label) for phrase, label in (phrases or {}).items()]
     none = F.array().cast("array<struct<label:string,start:bigint>>")
-    gate = "|".join(sorted({r.keyword for r in rules}))
-    found = F.when(words.rlike(gate), detections(words, rules)).otherwise(
+    held = reduce(Column.__or__, [words.contains(gate) for gate in sorted({_gate(r.keyword) for r in rules})])
+    found = F.when(held, detections(words, rules)).otherwise(
         F.array().cast("array<struct<label:string,priority:int,start:bigint,end:bigint>>"))
     return source.select(
         id_col, word_count(words).alias("n_words"), found.alias("statements"),
