@@ -6,14 +6,14 @@ holds few of the differences, and leaving the right cells out of that part leave
 signs every part without every choice of that many cells, and two similar sets share a signature.
 
 Sets that share one are compared in steps, so that a large group of copies costs little: first with a few
-members of each group, then, where a group is not yet linked throughout, each with each. Counts by
-region of the shingle space rule out most pairs; the others are compared shingle by shingle.
+members of each group, then, where a group is not yet linked throughout, each with each. Odd counts
+by region of the shingle space rule out most pairs; the others are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations, product
 from math import comb, exp
 
@@ -28,11 +28,11 @@ from tiegraph.session import staged
 
 BAND = 1.6                  # the largest set of a band is this many times the smallest
 MIN_SIGNED = 3              # shingles a signature should cover, so that few unlike sets share it
-SIGNATURES_AT_ONCE = 1 << 21
+SIGNATURES_AT_ONCE = 1 << 19
 CROWD = 16                  # signatures found this often among those are spread over many tasks
-CENTRES = 8                 # members of a group that all others are compared with first
+CENTRES = 4                 # members of a group that all others are compared with first
 BLOCK = 4096                # sets of one group on each side of a comparison
-REGIONS = 64
+REGIONS = 1024              # of the shingle space; each set keeps one bit for each
 
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C13), np.uint64(0xBF58476D1CE4E5B9)      # odd, with well-spread bits
 
@@ -200,7 +200,7 @@ def _shared(packed: pd.DataFrame) -> pd.DataFrame:
 
 def groups_by_signature(docs: DataFrame, text: str, words: int, percent: int, shingles: int) -> DataFrame:
     """``group`` and ``key``: sets that share a signature, for a corpus of ``shingles`` shingles in all."""
-    buckets = 1 + shingles // SIGNATURES_AT_ONCE
+    buckets = 1 + shingles // SIGNATURES_AT_ONCE // 2          # a shingle gives about half a signature
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, signed, keys, waiting = _WordCodes(), [], [], 0
@@ -223,17 +223,12 @@ def groups_by_signature(docs: DataFrame, text: str, words: int, percent: int, sh
     return packed.groupBy("bucket", "part").applyInPandas(_shared, "group long, key long").distinct()
 
 
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether the sets of two (size, regions) records may be similar: their sizes, and how far their
-    counts by region are apart at least, leave room for it."""
-    @F.pandas_udf("boolean")
-    def near(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
-        counts = [np.frombuffer(b"".join(s), np.uint8).reshape(-1, REGIONS).astype(np.int16) for s in (left, right)]
-        apart = np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64)
-        return pd.Series(apart * (100 + percent) <= sizes.to_numpy() * (100 - percent))
-
-    sizes = (F.least(a["size"], b["size"]) * 100 >= F.greatest(a["size"], b["size"]) * percent)
-    return sizes & near(a["regions"], b["regions"], a["size"] + b["size"])
+def _near(marks: list[tuple[Column, Column]], sizes: tuple[Column, Column], percent: int) -> Column:
+    """Whether two sets may be similar: their sizes leave room for it, and few enough regions hold an odd
+    number of one set's shingles and an even one of the other's, since the sets differ in each of those."""
+    apart = reduce(Column.__add__, [F.bit_count(a.bitwiseXOR(b)) for a, b in marks])
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+            & (apart * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)))
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -248,23 +243,22 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    @F.pandas_udf("key long, size long, regions binary, odd array<long>")
+    @F.pandas_udf("key long, size long, odd array<long>")
     def described(texts: pd.Series) -> pd.DataFrame:
         codes, keys, rows = _WordCodes(), [], []
         for value in texts:
             hashes = shingle_set(value, words, codes)
-            counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=256)
-            wide = counts.reshape(REGIONS, -1).sum(axis=1)
+            counts = np.bincount((hashes >> np.uint64(54)).astype(np.int64), minlength=REGIONS)
             keys.append(set_key(hashes))
-            rows.append((len(hashes), np.minimum(wide, 255).astype(np.uint8).tobytes(), np.packbits(counts & 1).view(np.int64)))
-        out = pd.DataFrame(rows, columns=["size", "regions", "odd"])
+            rows.append((len(hashes), np.packbits(counts & 1).view(np.int64)))
+        out = pd.DataFrame(rows, columns=["size", "odd"])
         out.insert(0, "key", pd.array(keys, "Int64"))           # by itself, as nulls would turn it into floats
         return out
 
     sets = staged(source.select("id", described(F.col("text").cast("binary")).alias("set")).select("id", "set.*"),
                   "shingle_sets")
     distinct = staged(sets.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("id").alias("first_id"), F.first(F.struct("size", "regions", "odd")).alias("set")), "distinct_sets")
+        F.min("id").alias("first_id"), F.first(F.struct("size", "odd")).alias("set")), "distinct_sets")
     shingles = distinct.agg(F.sum("set.size")).first()[0] or 0
     groups = staged(groups_by_signature(source, "text", words, percent, shingles), "signature_groups")
 
@@ -293,10 +287,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _unlinked(groups: DataFrame, distinct: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a signature and are in different components, compared in blocks.
-
-    Where two sets hold an odd and an even number of shingles in a region, they differ there, so pairs
-    with too many such regions are left out."""
+    """Pairs of sets that share a signature and are in different components, compared in blocks."""
     known = distinct.join(parts, F.col("key") == F.col("node"), "left").select(
         "key", F.coalesce("component", "key").alias("component"), "set.size", "set.odd")
     placed = groups.join(known, "key")
@@ -305,43 +296,38 @@ def _unlinked(groups: DataFrame, distinct: DataFrame, parts: DataFrame, percent:
     left = staged(placed.join(open_groups.select("group", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")),
                               "group"), "open_groups")
     own, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["group", "key", "component", "size", *[F.col("odd")[i].alias(f"odd{i}") for i in range(4)]]
+    # Four regions count as one here, which keeps the rows short.
+    merged = [reduce(Column.bitwiseXOR, [F.col("odd")[i] for i in range(part, REGIONS // 64, 4)]).alias(f"odd{part}")
+              for part in range(4)]
+    columns = ["group", "key", "component", "size", *merged]
     rows = left.select(*columns, own.alias("row"), every.alias("col")).alias("r")
     cols = left.select(*columns, every.alias("row"), own.alias("col")).alias("c")
     met = [F.col(f"r.{c}") == F.col(f"c.{c}") for c in ("group", "row", "col")]
-    apart = sum(F.bit_count(F.col(f"r.odd{i}").bitwiseXOR(F.col(f"c.odd{i}"))) for i in range(4))
-    near = apart * (100 + percent) <= (F.col("r.size") + F.col("c.size")) * (100 - percent)
+    near = _near([(F.col(f"r.odd{i}"), F.col(f"c.odd{i}")) for i in range(4)], (F.col("r.size"), F.col("c.size")), percent)
     return rows.join(cols, [*met, F.col("r.component") < F.col("c.component"), near]).select(
         F.least("r.key", "c.key").alias("a"), F.greatest("r.key", "c.key").alias("b")).distinct()
 
 
 def _plausible(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """The pairs that sizes and counts by region do not rule out."""
+    """The pairs that sizes and odd counts by region do not rule out."""
     for end in ("a", "b"):
         pairs = pairs.join(distinct.select(F.col("key").alias(end), F.col("set").alias(f"set_{end}")), end)
-    return pairs.where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
+    marks = [(F.col("set_a.odd")[i], F.col("set_b.odd")[i]) for i in range(REGIONS // 64)]
+    return pairs.where(_near(marks, (F.col("set_a.size"), F.col("set_b.size")), percent)).select("a", "b")
 
 
 def _confirmed(source: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose shingles, compared one by one, are similar enough."""
-    @F.pandas_udf("key long, shingles binary")
+    @F.pandas_udf("key long, shingles array<long>")
     def listed(texts: pd.Series) -> pd.DataFrame:
         codes, keys, shingles = _WordCodes(), [], []
         for value in texts:
             hashes = shingle_set(value, words, codes)
             keys.append(set_key(hashes))
-            shingles.append(hashes.tobytes())
+            shingles.append(hashes.view(np.int64))
         return pd.DataFrame({"key": pd.array(keys, "Int64"), "shingles": shingles})
 
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pd.Series(out, dtype=bool)
-
+    listed = listed.asNondeterministic()        # or Spark lists all texts to test the key before it joins
     pairs = staged(pairs, "set_pairs")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = staged(distinct.join(keys, "key").select("key", "first_id"), "compared_sets")
@@ -350,4 +336,5 @@ def _confirmed(source: DataFrame, distinct: DataFrame, pairs: DataFrame, words:
                   .join(wanted, "key", "left_semi").dropDuplicates(["key"]), "compared_shingles")
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("key").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
-    return pairs.where(linked("shingles_a", "shingles_b")).select("a", "b")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return pairs.where(common * (100 + percent) >= (F.size("shingles_a") + F.size("shingles_b")) * percent).select("a", "b")
