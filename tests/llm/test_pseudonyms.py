@@ -92,6 +92,22 @@ def test_long_credentials_are_replaced_whole(spark):
     assert re.fullmatch(r'token = "[0-9a-f]{1000}" ends', new) and re.fullmatch(r"secret=[0-9a-f]{300}", other)
 
 
+def test_credentials_by_name_and_by_start(spark):
+    # Made-up credentials; the part in brackets is to be replaced.
+    marked = ["DB_PASSWORD=[hunter2hunter2]", "client_secret: [9f8e7d6c5b4a]", '{"password": "[correcthorse]", "n": 1}',
+              "{'api_key':'[abcdefgh]'}", 'clientSecret = "[abcdefgh]"', "AWS_SECRET_ACCESS_KEY=[wJalrXUtnFEMI/K7MDENG]",
+              "password=[letmeinplease]", "use ghp_[" + "a1B2" * 9 + "] here", "sk-[" + "Zz09" * 6 + "]",
+              "xoxb-[123456789012-abcdef]", "x-api-key: [A1b2C3d4E5]"]
+    got, counts = changed(spark, [m.replace("[", "").replace("]", "") for m in marked])
+    assert counts == [1] * len(marked)
+    for old, new in zip(marked, got):
+        before, value, after = re.fullmatch(r"(.*)\[(.*)\](.*)", old).groups()
+        assert re.fullmatch(re.escape(before) + f"[0-9a-f]{{{len(value)}}}" + re.escape(after), new), (old, new)
+    prose = ["the secret = something else", "Password: Required.", "token: whatever, really", "a secret: patience!",
+             "the tokens: everything", "secretary: somebody7"]
+    assert changed(spark, prose) == (prose, [0] * len(prose))
+
+
 def test_equal_values_stay_linked_and_the_key_matters(spark):
     texts = ["card 4539578763621486 by 2001-02-03", "4539 5787 6362 1486 and 2001/02/03, 03.02.2001"]
     (first, second), _ = changed(spark, texts)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
-SECRET = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)(?: ?[=:] ?)[\"']?[^\s\"']{8,}+"
+# Credentials: those with a well-known start, and values after a telling name. After a space an
+# unquoted value must have more than lower-case letters or be long, as prose has colons too.
+KNOWN_STARTS = r"AKIA|gh[pousr]_|xox[abprs]-|sk-|AIza"
+SECRET = (r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|sk-[A-Za-z0-9_-]{20,}+"
+          r"|AIza[A-Za-z0-9_-]{35}"
+          r"|(?i:password|passwd|pwd|secret(?:_access)?(?:_key)?|token|api[_-]?key)[\"']? ?[=:]"
+          r"(?: ?[\"']| (?=[^\s\"'][a-z.,;:!?)]*+[^\sa-z\"'.,;:!?)]|[^\s\"']{20})|(?! ))[^\s\"']{8,}+")
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}([-/])\d{2}\1\d{2}|\d{2}([./])\d{2}\2\d{4}"
 PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
@@ -22,9 +28,9 @@ PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
 ABROAD = r"\+[2-9]\d{0,2}(?:(?:[ .-]?\d{2,4}){2,4}|(?:[ .-]?\d){6,14})"
 SSN = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
-PERSONAL = r"(?<![\p{L}\p{N}_])(?:" + "|".join([
-    EMAIL, SECRET, IPV4, r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}",
-    PHONE, ABROAD, SSN, CARD]) + r")(?![\p{L}\p{N}])"
+PERSONAL = r"(?:(?<![\p{L}\p{N}])|(?<=[a-z])(?=[PSTA][a-z]))(?:" + SECRET + r"|(?<![\p{L}\p{N}_])(?:" + "|".join([
+    EMAIL, IPV4, r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}",
+    PHONE, ABROAD, SSN, CARD]) + r"))(?![\p{L}\p{N}])"
 
 # First digits of area code and exchange: those in use, from 2 to 9, and all others.
 IN_USE = [f"{n:02}" for n in range(100) if n // 10 > 1 and n % 10 > 1]
@@ -210,7 +216,7 @@ def _email(value: Column, key: str) -> Column:
 
 def _secret(value: Column, key: str) -> Column:
     """The credential itself, after any name and equals sign, as letters and digits of its length."""
-    lead = F.regexp_extract(value, r"^(AKIA|[A-Za-z_]+ ?[=:] ?[\"']?)", 1)
+    lead = F.regexp_extract(value, rf"^({KNOWN_STARTS}|[A-Za-z_-]+[\"']? ?[=:] ?[\"']?)", 1)
     own = value.substr(F.length(lead) + 1, F.length(value))
     new = _hashed(own, key, F.length(own))
     return F.concat(lead, F.when(lead == "AKIA", F.upper(new)).otherwise(new))
