@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tiegraph.llm.shared_files import dealt_reads
 from tiegraph.llm.token_files import count_tokens, write_token_files
 from tiegraph.llm.vocabulary import load_vocabulary
 
@@ -35,3 +37,10 @@ def test_blocks_without_and_with_only_separators(spark, tmp_path):
 def test_empty_table(spark, vocabulary, tmp_path):
     written = write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path), vocabulary)
     assert count_tokens(written, str(tmp_path), 50256).count() == 0
+
+
+def test_more_tasks_for_more_reads(spark):
+    tasks = {n: dealt_reads(spark.range(n)).rdd.getNumPartitions() for n in (0, 1, 5, 300, 6400)}
+    assert tasks == {0: 1, 1: 1, 5: 5, 300: 32, 6400: 100}
+    sizes = dealt_reads(spark.range(6400)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) <= 80

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiegraph.llm.shared_files import new_file, open_folder
+from tiegraph.llm.shared_files import dealt_reads, new_file, open_folder
 from tiegraph.llm.vocabulary import load_vocabulary
 from tiegraph.session import staged
 
@@ -59,10 +59,10 @@ def count_tokens(files: DataFrame, folder: str, end_id: int, dtype: str = "<u2",
     document may span any number of blocks. Separators are not counted; a last document
     without one ends with its file. Empty files hold no documents.
     """
-    blocks = (files.select("file").where("file IS NOT NULL").distinct()
-              .mapInPandas(lambda b: _blocks(b, folder, dtype, block_tokens),
-                           "file string, first long, tokens long, closes boolean"))
-    found = staged(blocks.repartition("file", "first").mapInPandas(
+    blocks = staged(files.select("file").where("file IS NOT NULL").distinct()
+                    .mapInPandas(lambda b: _blocks(b, folder, dtype, block_tokens),
+                                 "file string, first long, tokens long, closes boolean"), "token_blocks")
+    found = staged(dealt_reads(blocks).mapInPandas(
         lambda b: _separators(b, folder, end_id, dtype),
         "file string, first long, start long, stop long, lengths array<long>"), "separators")
     earlier = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

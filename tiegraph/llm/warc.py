@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiegraph.llm.shared_files import new_file, open_folder
+from tiegraph.llm.shared_files import dealt_reads, new_file, open_folder
 from tiegraph.session import staged
 
 MIN_REVISIT_BYTES = 100
@@ -128,7 +128,7 @@ def find_captures(spark: SparkSession, folder: str, urls: DataFrame, url_col: st
     wanted = urls.select(key(F.col(url_col)).alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
     blocks = staged(wanted.mapInPandas(lambda b: _find_blocks(b, folder),
                                        "file string, offset long, length long, keys array<string>"), "index_blocks")
-    return blocks.repartition("file", "offset").mapInPandas(lambda b: _read_captures(b, folder), RECORD)
+    return dealt_reads(blocks).mapInPandas(lambda b: _read_captures(b, folder), RECORD)
 
 
 def _find_blocks(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
