@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.test_components import plain_components
 from tiegraph.llm import simhash
@@ -53,6 +54,12 @@ def test_links_connect_what_all_close_pairs_connect(spark, monkeypatch):
         assert plain_components(got) == plain_components(plain_links(prints, max_bits))
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.link_fingerprints(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_classes_of_texts(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(400)]
