@@ -48,6 +48,14 @@ def test_held_out_texts(spark):
     assert [(s, e) for s, e, _ in passages] == [(50, 52)]
 
 
+def test_texts_known_by_what_they_lack(spark):
+    rng = random.Random(7)
+    rows = [(i, sample(rng, i % 5 == 0), int(i % 5 != 0)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    scored = toxicity.with_toxicity(docs.where("doc_id >= 600"), toxicity.fit_toxicity(docs.where("doc_id < 600"))).collect()
+    assert min(r.toxicity for r in scored if r.toxic) > max(r.toxicity for r in scored if not r.toxic)
+
+
 def test_odd_texts_and_labels(spark):
     model = toxicity.ToxicityModel({b"bad": 3.0}, 2.0, -2.0, 1.5)
     docs = spark.createDataFrame([(None,), ("",), ("bad",), ("bad " * 50000,), ("ok",), ("ok",)], "text string")
