@@ -94,3 +94,13 @@ def test_job_reads_the_coded_stream_table(spark, small_dir, out_root):
     reused = jobs.period_network(spark, small_dir, jobs.YEARLY, output=f"{out_root}/from_stream", current=table)
     assert plain.count() == reused.count() > 0
     assert plain.exceptAll(reused).count() == 0
+
+
+def test_selecting_actors_leaves_events_where_they_lie(spark):
+    # Made-up events: a domestic actor, a hostile foreign one, and a friendly foreign one.
+    ev = spark.createDataFrame([(1, "Alpha Front", 512, 1.0, None), (2, "Beta League", 513, -9.0, -9.0),
+                                (3, "Gamma Union", 513, 8.0, 8.0)],
+                               "event_id long, label_src string, cow_src int, goldstein double, gov_score double")
+    kept = jobs.select_actors(ev, jobs.YEARLY)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.event_id for r in kept.collect()) == [1, 2]

@@ -36,11 +36,11 @@ from tiegraph.operators.numbering import sequence_number
 from tiegraph.operators.panels import carry_forward, spells
 from tiegraph.operators.rules import drop_excluded, rewrite_labels, split_labels
 from tiegraph.plans.cases import CASES
-from tiegraph.plans.inputs import HOME_COW, Feed
+from tiegraph.plans.inputs import ACTION_COLUMNS, HOME_COW, Feed
 from tiegraph.plans.resolution import GENERIC_LABELS
 from tiegraph.plans.selection import WAVE_BREAKS
-from tiegraph.session import fresh_path
-from tiegraph.sources.tables import write_new
+from tiegraph.session import fresh_path, staged
+from tiegraph.sources.tables import RAW_COLUMNS, write_new
 
 ROLE_COLUMNS = {"src": ("source_name", "alt_src", "agent_src", "cow_src", "source_country"),
                 "tgt": ("target_name", "alt_tgt", "agent_tgt", "cow_tgt", "target_country")}
@@ -111,7 +111,8 @@ EVENT_COLUMNS = ["event_id", "date", "cameo_code", "goldstein", *ROLE_COLUMNS["s
 
 def scoped_events(feed: Feed, config: NetworkConfig) -> DataFrame:
     """Current dated events of the conflict, with codes for both ends and the directed score."""
-    ev = feed.coded(feed.events()).where(config.scope).select(EVENT_COLUMNS)
+    in_scope = [c for c in RAW_COLUMNS if c in config.scope.lower()]
+    ev = feed.coded(feed.events(columns=[*ACTION_COLUMNS, *in_scope])).where(config.scope).select(EVENT_COLUMNS)
     return ev.withColumns({"gov_score": directed_score("cow_tgt", "agent_tgt", config.home_cow),
                            "country_score": directed_score("cow_tgt", None, config.home_cow, agent=None),
                            "ym": month_start("date")})
@@ -174,13 +175,16 @@ def select_and_stage(resolved: DataFrame, config: NetworkConfig, path: str) -> D
 
 
 def select_actors(ev: DataFrame, config: NetworkConfig) -> DataFrame:
-    """Keep source labels that pass the material and opposed tests (domestic ones always)."""
+    """Keep source labels that pass the material and opposed tests (domestic ones always).
+
+    The labels are written first, so that Spark knows how few they are and leaves the events where
+    they lie; regrouped by label, all events of a frequent actor would meet in one task."""
     if config.material_filter:
         kept = material_actors(ev, "label_src", config.home_cow, config.material_threshold).where("kept")
-        ev = ev.join(kept.select("label_src"), "label_src", "left_semi")
+        ev = ev.join(staged(kept.select("label_src"), "material_actors"), "label_src", "left_semi")
     if config.opposed_filter:
         kept = opposed_actors(ev, "label_src", config.home_cow, "gov_score").where("kept")
-        ev = ev.join(kept.select("label_src"), "label_src", "left_semi")
+        ev = ev.join(staged(kept.select("label_src"), "opposed_actors"), "label_src", "left_semi")
     return ev
 
 
