@@ -93,6 +93,7 @@ def test_classes_match_all_pairs(spark):
 def test_crowds_of_near_copies(spark, monkeypatch):
     """Many near copies of one text, in small blocks, and unlike texts that mostly hold one passage."""
     monkeypatch.setattr(set_join, "BLOCK", 20)
+    monkeypatch.setattr(set_join, "SHINGLES_AT_ONCE", 2000)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(120)]
     rows = [(i, " ".join(changed(rng, words, rng.randint(1, 5)))) for i in range(150)]
@@ -100,5 +101,32 @@ def test_crowds_of_near_copies(spark, monkeypatch):
     check(spark, rows)
 
 
+def test_crowds_are_ruled_out_where_they_meet(spark):
+    """Sets of one group that are almost similar enough do not leave the comparison as pairs."""
+    rng = np.random.default_rng(9)
+    common, rows = rng.integers(0, 1 << 64, 300, np.uint64), []
+    for key in range(60):
+        hashes = np.append(common, rng.integers(0, 1 << 64, 65, np.uint64))
+        counts = np.bincount((hashes >> np.uint64(54)).astype(np.int64), minlength=set_join.REGIONS)
+        rows.append((key, key, (len(hashes), np.packbits(counts & 1).view(np.int64).tolist())))
+    distinct = spark.createDataFrame(rows, "key long, first_id long, set struct<size long, odd array<long>>")
+    groups = distinct.selectExpr("1L AS `group`", "key")
+    parts = spark.createDataFrame([], "node long, component long")
+    assert set_join._unlinked(groups, distinct, parts, 80).count() == 0
+    assert set_join._unlinked(groups, distinct, parts, 60).count() == 60 * 59 // 2
+
+
+def test_shingles_travel_once(spark, monkeypatch):
+    """Sets that pairs connect are compared in one place, or in few if they are too many for one."""
+    distinct = spark.createDataFrame([(i, (100,)) for i in range(200)], "key long, set struct<size long>")
+    pairs = spark.createDataFrame([(a, b) for a in range(100) for b in (100, 101, 102, 103)], "a long, b long")
+    visits = set_join._placed(pairs, distinct).selectExpr("place", "explode(array(a, b)) AS key").distinct()
+    assert visits.count() == 104
+    monkeypatch.setattr(set_join, "SHINGLES_AT_ONCE", 4000)
+    placed = set_join._placed(pairs, distinct)
+    assert sorted(map(tuple, placed.select("a", "b").collect())) == sorted(map(tuple, pairs.collect()))
+    assert placed.select("place").distinct().count() > 1
+
+
 def test_empty_table(spark):
     assert set_join.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
