@@ -116,6 +116,24 @@ def test_crowds_are_ruled_out_where_they_meet(spark):
     assert set_join._unlinked(groups, distinct, parts, 60).count() == 60 * 59 // 2
 
 
+def test_unlike_large_sets_are_not_compared_by_shingle(spark, monkeypatch):
+    """Pairs of large sets stay candidates only if they are similar, whatever the sizes of the two."""
+    monkeypatch.setattr(set_join, "PAIRS_AT_ONCE", 50)
+    rng = np.random.default_rng(12)
+    texts = []
+    for size in (900, 1000, 2000, 2040, 5000):
+        common = rng.integers(0, 1 << 64, size, np.uint64)
+        texts += [np.append(common, rng.integers(0, 1 << 64, size // 9, np.uint64)) for _ in range(2)]     # at 81 %
+        texts += [np.append(common[:size // 2], rng.integers(0, 1 << 64, size // 2, np.uint64)) for _ in range(3)]
+    rows = [(key, (len(h),), set_join.fine_odd(h)) for key, h in enumerate(texts)]
+    distinct = spark.createDataFrame(rows, "key long, set struct<size long>, fine binary")
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b)]
+    kept = set(map(tuple, set_join._finely_plausible(spark.createDataFrame(pairs, "a long, b long"), distinct, 80).collect()))
+    large = {(a, b) for a, b in pairs if min(len(texts[a]), len(texts[b])) > set_join.REGIONS}
+    similar = {(a, b) for a, b in pairs if 100 * len(np.intersect1d(texts[a], texts[b])) >= 80 * len(np.union1d(texts[a], texts[b]))}
+    assert len(similar & large) == 4 and kept == similar | (set(pairs) - large)
+
+
 def test_shingles_travel_once(spark, monkeypatch):
     """Sets that pairs connect are compared in one place, or in few if they are too many for one."""
     distinct = spark.createDataFrame([(i, (100,)) for i in range(200)], "key long, set struct<size long>")
